@@ -102,9 +102,9 @@ def index_category(df: DataFrame, col: str) -> DataFrame:
     model = StringIndexer(inputCol=col, outputCol="idx", handleInvalid="keep",
                           stringOrderType="frequencyDesc").fit(df)
     counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("n"))
-    null_row = df.sparkSession.createDataFrame([(None,)], f"{col} string").join(counts, col, "left_anti") \
-        .withColumn("n", F.lit(0).cast("bigint"))
-    vocab = counts.unionByName(null_row)
+    # A NULL row always appears, with n = 0 when the column has no NULLs.
+    null_row = df.sparkSession.createDataFrame([(None, 0)], f"{col} string, n bigint")
+    vocab = counts.unionByName(null_row).groupBy(col).agg(F.sum("n").cast("bigint").alias("n"))
     return model.transform(vocab).select(col, "n", F.col("idx").cast("int").alias("idx"))
 
 

@@ -57,17 +57,29 @@ def fit_models(train: DataFrame, model_dir: str, estimators: Sequence[tuple[str,
     `<model_dir>/<prefix><slug>`, overwriting.  Returns (name, path, model)."""
     train = model_inputs(train, numeric, categorical)
     pre = fit_trainer_preprocessing(train, numeric, categorical)
-    vectors = pre.transform(train).select("features", "label").checkpoint(eager=True)
+    vectors = training_vectors(pre.transform(train).select("features", "label"))
     out = []
     for name, est in estimators:
-        fitted = est.fit(vectors)
-        model = PipelineModel(stages=list(pre.stages) + [fitted])
+        model = PipelineModel(stages=list(pre.stages) + [est.fit(vectors)])
         path = f"{model_dir.rstrip('/')}/{model_dir_name(name)}"
         model.write().overwrite().save(path)
         out.append((name, path, model))
     return out
 
 
+# Rows per partition of training vectors.  Iterative learners run a job per
+# iteration, so tiny partitions only add scheduling cost.
+ROWS_PER_TRAINING_PARTITION = 200_000
+
+
+def training_vectors(vectors: DataFrame) -> DataFrame:
+    """Checkpoint training vectors in partitions sized to their row count."""
+    n = vectors.count()
+    spark = vectors.sparkSession
+    parts = max(spark.sparkContext.defaultParallelism, -(-n // ROWS_PER_TRAINING_PARTITION))
+    return vectors.repartition(parts).checkpoint(eager=True)
+
+
 def list_model_paths(spark: SparkSession, model_dir: str, prefix: str = presets.MODEL_PREFIX) -> list[tuple[str, str]]:
     """(name, path) of every `prefix` sub-directory, in name order; plain files
     are skipped.  No directory or no model is an error."""
@@ -93,9 +105,8 @@ def load_models(spark: SparkSession, model_dir: str, prefix: str = presets.MODEL
 
 
 def has_probability(model: PipelineModel) -> bool:
-    last = model.stages[-1]
-    return last.hasParam("probabilityCol") and not isinstance(last, type(None)) and \
-        type(last).__name__ != "LinearSVCModel"
+    """Whether the model's last stage outputs class probabilities."""
+    return model.stages[-1].hasParam("probabilityCol")
 
 
 def verdict(name: str, model: PipelineModel, margin: bool = False) -> Column:
