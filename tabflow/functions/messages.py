@@ -49,48 +49,52 @@ def parse_json(value) -> Column:
 
 def json_kind(v: Column, path: str = "$") -> Column:
     """JSON type name of a value inside a VARIANT (`OBJECT<…>`, `STRING`, `BIGINT`…)."""
-    return F.schema_of_variant(F.variant_get(v, path))
+    return F.schema_of_variant(F.variant_get(v, path, "variant"))
 
 
-def is_json_object(v: Column) -> Column:
-    return F.coalesce(json_kind(v).startswith("OBJECT"), F.lit(False))
+def is_json_object(value) -> Column:
+    """Whether the text is a JSON object (repeated keys allowed)."""
+    return F.json_object_keys(_col(value).cast("string")).isNotNull()
 
 
-def typed_field(v: Column, name: str, type_name: str) -> Column:
-    """Field `name` of a JSON object if its JSON type fits `type_name`, else NULL."""
-    path = f"$.{name}"
-    kind = json_kind(v, path)
-    if type_name == "string":
-        ok = kind == "STRING"
-    elif type_name in ("int", "bigint"):
-        ok = kind.isin(*_INTEGER_TYPES)
-    elif type_name == "double":
-        ok = kind.isin(*_INTEGER_TYPES, "FLOAT", "DOUBLE") | kind.startswith("DECIMAL")
-    else:
-        raise ValueError(f"unsupported field type {type_name}")
-    return F.when(ok, F.try_variant_get(v, path, type_name))
+def _decode_schema(fields) -> str:
+    # Text fields are read as VARIANT so their JSON type can be checked; the
+    # other fields take Spark's JSON typing, which already nulls a string where
+    # a number is due and a fraction where an integer is due.
+    return ", ".join(f"`{n}` {'variant' if t == 'string' else t}" for n, t in fields)
 
 
 def decode_request(value, fields=REQUEST_FIELDS) -> list[Column]:
     """Typed request fields from the JSON text of a message.
 
     Absent fields and JSON null are NULL, unknown fields are ignored, a field of
-    the wrong JSON type is NULL alone, and a value that is NULL, empty or not a
-    JSON object gives all fields NULL.
+    the wrong JSON type is NULL alone, a repeated key takes its last value, and
+    a value that is NULL, empty or not a JSON object gives all fields NULL.
     """
-    v = parse_json(value)
-    obj = is_json_object(v)
-    return [F.when(obj, typed_field(v, n, t)).alias(n) for n, t in fields]
+    text = _col(value).cast("string")
+    parsed = F.from_json(text, _decode_schema(fields))
+    obj = is_json_object(text)
+    out = []
+    for n, t in fields:
+        f = parsed[n]
+        if t == "string":
+            f = F.when(F.schema_of_variant(f) == "STRING", F.variant_get(f, "$", "string"))
+        out.append(F.when(obj, f).alias(n))
+    return out
+
+
+def string_id(value) -> Column:
+    """The string id of a JSON object message, else NULL."""
+    return decode_request(value, (("id", "string"),))[0]
 
 
 def reject_reason(value) -> Column:
     """Why a request cannot be scored, or NULL when it carries a string id."""
     value = _col(value)
-    v = parse_json(value)
     return (
         F.when(value.isNull(), F.lit("null_value"))
-        .when(~is_json_object(v), F.lit("malformed"))
-        .when(F.coalesce(json_kind(v, "$.id") != "STRING", F.lit(True)), F.lit("no_id"))
+        .when(~is_json_object(value), F.lit("malformed"))
+        .when(string_id(value).isNull(), F.lit("no_id"))
     )
 
 

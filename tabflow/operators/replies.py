@@ -40,8 +40,7 @@ def build_requests(df: DataFrame) -> DataFrame:
 
 def message_id(value: Column) -> Column:
     """The string id of a JSON object message, else NULL."""
-    v = M.parse_json(value)
-    return F.when(M.is_json_object(v), M.typed_field(v, "id", "string"))
+    return M.string_id(value)
 
 
 def flatten_bundle(replies: DataFrame) -> DataFrame:

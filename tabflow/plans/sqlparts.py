@@ -74,24 +74,27 @@ def null_token(x: str) -> str:
     return f"({x} IS NULL OR CAST({x} AS VARCHAR) IN ({tokens}))"
 
 
+def _json_value(v: str, name: str) -> str:
+    """JSON text of the last `name` key of an object message, else NULL."""
+    j = f"(CASE WHEN json_valid({v}) AND json_type({v}) = 'OBJECT' THEN {v} END)"
+    keys = f"json_keys({j})"
+    idx = f"(len({keys}) - list_position(list_reverse({keys}), '{name}') + 1)"
+    return f"(json_extract({j}, '$.*')[{idx}])"
+
+
 def json_id(v: str) -> str:
     """The string id of a JSON object message, else NULL."""
-    j = f"(CASE WHEN json_valid({v}) THEN {v} END)"
-    return (f"(CASE WHEN json_type({j}) = 'OBJECT' AND json_type({j}, '$.id') = 'VARCHAR' "
-            f"THEN json_extract_string({j}, '$.id') END)")
+    return json_field(v, "id", "string")
 
 
 def json_field(v: str, name: str, type_name: str) -> str:
-    j = f"(CASE WHEN json_valid({v}) THEN {v} END)"
-    kind = f"json_type({j}, '$.{name}')"
-    obj = f"json_type({j}) = 'OBJECT'"
+    x = _json_value(v, name)
+    kind = f"json_type({x})"
     if type_name == "string":
-        return f"(CASE WHEN {obj} AND {kind} = 'VARCHAR' THEN json_extract_string({j}, '$.{name}') END)"
+        return f"(CASE WHEN {kind} = 'VARCHAR' THEN json_extract_string({x}, '$') END)"
     if type_name == "int":
-        return (f"(CASE WHEN {obj} AND {kind} IN ('BIGINT', 'UBIGINT') "
-                f"THEN TRY_CAST(json_extract({j}, '$.{name}') AS INTEGER) END)")
-    return (f"(CASE WHEN {obj} AND {kind} IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
-            f"THEN TRY_CAST(json_extract({j}, '$.{name}') AS DOUBLE) END)")
+        return f"(CASE WHEN {kind} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST({x} AS INTEGER) END)"
+    return f"(CASE WHEN {kind} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST({x} AS DOUBLE) END)"
 
 
 def clamp(x: str, cap: float) -> str:
