@@ -223,28 +223,26 @@ def stream_resume(spark: SparkSession, tables_dir: str, files: int = 8) -> DataF
     topic = f"{folder}/request_topic"
     capture = read_table(spark, tables_dir, "film_requests")
     cut = capture.agg(F.percentile_approx("topic_offset", 0.5)).first()[0]
-    topics.land_topic(capture.where(F.col("topic_offset") <= cut), topic, files // 2)
+    topics.replay_topic(capture.where(F.col("topic_offset") <= cut), topic, files // 2)
     for run in ("first", "second"):
         if run == "second":
-            topics.land_topic(capture.where(F.col("topic_offset") > cut), topic, files - files // 2)
+            topics.replay_topic(capture.where(F.col("topic_offset") > cut), topic, files - files // 2)
         stream = topics.message_stream(spark, topic, max_files_per_trigger=1)
         q = serving.serve_models(stream, models, f"{folder}/replies", f"{folder}/rejects", f"{folder}/checkpoint")
         _run_available(q)
     return serving.read_batches(spark, f"{folder}/replies", REPLY_SCHEMA).select("id", "predictions")
 
 
-def stream_match_replies(spark: SparkSession, tables_dir: str, files: int = 24) -> DataFrame:
+def stream_match_replies(spark: SparkSession, tables_dir: str, files: int = 12) -> DataFrame:
     """Requests and replies matched as two watermarked streams.
 
-    Both captures are replayed file by file in time order, so the watermarks
+    Both captures are replayed file by file in arrival order, so the watermarks
     advance between micro-batches and matches and timeouts are emitted as
     event time passes.
     """
     folder = run_folder(spark, "stream_match_replies")
     for name in ("film_requests", "film_replies"):
-        cap = read_table(spark, tables_dir, name)
-        (cap.repartitionByRange(files, "msg_ts").sortWithinPartitions("msg_ts")
-         .write.mode("overwrite").parquet(f"{folder}/{name}"))
+        topics.replay_topic(read_table(spark, tables_dir, name), f"{folder}/{name}", files)
     req = topics.message_stream(spark, f"{folder}/film_requests", max_files_per_trigger=1)
     rep = topics.message_stream(spark, f"{folder}/film_replies", max_files_per_trigger=1)
     q = matching.run_matching(req, rep, f"{folder}/matched", f"{folder}/checkpoint")
