@@ -21,7 +21,8 @@ REQUEST_FIELDS = (
     ("release_year", "int"),
     ("original_language", "string"),
 )
-REQUEST_SCHEMA = T.StructType([T.StructField(n, T._parse_datatype_string(t)) for n, t in REQUEST_FIELDS])
+_TYPES = {"string": T.StringType(), "double": T.DoubleType(), "int": T.IntegerType()}
+REQUEST_SCHEMA = T.StructType([T.StructField(n, _TYPES[t]) for n, t in REQUEST_FIELDS])
 
 PREDICTION_TYPE = "struct<model:string,prediction:int,score:double>"
 REPLY_SCHEMA = f"id string, predictions array<{PREDICTION_TYPE}>"
