@@ -54,7 +54,8 @@ def present_columns(df: DataFrame, cols: Sequence[str]) -> list[str]:
     cols = [c for c in cols if c in df.columns]
     if not cols:
         return []
-    row = df.agg(*[F.count(F.when(~F.isnan(F.col(c).cast("double")), F.lit(1))).alias(c) for c in cols]).first()
+    x = {c: F.col(c).cast("double") for c in cols}
+    row = df.agg(*[F.count(F.when(x[c].isNotNull() & ~F.isnan(x[c]), F.lit(1))).alias(c) for c in cols]).first()
     return [c for c in cols if row[c] > 0]
 
 

@@ -267,7 +267,8 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str] | None = None) -> Data
         for j in range(i + 1, len(cols)):
             b = cols[j]
             r = F.col(f"r{i}_{j}")
-            r = F.when(~F.isnan(r), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)))
+            # `greatest` and `least` skip NULLs, so only clamp a present value.
+            r = F.when(r.isNotNull() & ~F.isnan(r), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)))
             rows.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.alias("r")))
             rows.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), r.alias("r")))
     return agg.select(F.inline(F.array(*rows)))
