@@ -141,8 +141,10 @@ def column_report(df: DataFrame, approximate: bool = False, rsd: float = 0.01) -
 
     Exact distinct counts come from Spark's distinct-aggregate rewrite in the
     same pass; exact medians from the range-partitioned quantile scan.  With
-    `approximate`, distinct counts use HyperLogLog++ (relative error `rsd`)
-    and medians a quantile sketch.
+    `approximate`, distinct counts use one HyperLogLog++ sketch per column
+    (relative standard error `rsd`), grouped over the long form so each
+    aggregation buffer holds a single sketch, and medians a quantile sketch
+    with 1e-4 relative rank error.
     """
     fields = df.schema.fields
     nums = [f for f in fields if is_numeric_type(f.dataType)]
@@ -151,7 +153,8 @@ def column_report(df: DataFrame, approximate: bool = False, rsd: float = 0.01) -
         miss = missing(f.name, f.dataType, null_tokens=False)
         present = F.when(~miss, F.col(f.name))
         aggs.append(F.count_if(miss).alias(f"m{i}"))
-        aggs.append((F.approx_count_distinct(present, rsd) if approximate else F.count_distinct(present)).alias(f"u{i}"))
+        if not approximate:
+            aggs.append(F.count_distinct(present).alias(f"u{i}"))
         if is_numeric_type(f.dataType):
             x = as_number(f.name, f.dataType)
             aggs += [F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}"), F.stddev_samp(x).alias(f"sd{i}"),
@@ -167,13 +170,19 @@ def column_report(df: DataFrame, approximate: bool = False, rsd: float = 0.01) -
             F.lit(f.name).alias("column"), F.lit(f.dataType.simpleString()).alias("dtype"),
             F.col(f"m{i}").cast("bigint").alias("missing_count"),
             (F.col(f"m{i}") / F.col("_rows")).alias("missing_rate"),
-            F.col(f"u{i}").cast("bigint").alias("nunique"),
+            (F.lit(None) if approximate else F.col(f"u{i}")).cast("bigint").alias("nunique"),
             *[(F.col(f"{p}{i}").cast("double") if num else null).alias(n)
               for p, n in (("lo", "min"), ("hi", "max"), ("sd", "std"))],
             ((F.col(f"md{i}").cast("double") if approximate else null) if num else null).alias("median"),
             (F.col(f"mu{i}") if num else null).alias("mean"),
         ))
     report = stats.select(F.inline(F.array(*rows)))
+    if approximate:
+        values = [F.when(~missing(f.name, f.dataType, null_tokens=False), F.col(f.name)) for f in fields]
+        long = _stack(df, [f.name for f in fields], values, "string")
+        sketches = long.groupBy("column").agg(F.approx_count_distinct("value", rsd).alias("_u"))
+        report = (report.join(sketches, "column", "left")
+                  .withColumn("nunique", F.coalesce(F.col("_u"), F.lit(0)).cast("bigint")).drop("_u"))
     if nums and not approximate:
         long = _stack(df, [f.name for f in nums], [as_number(f.name, f.dataType) for f in nums], "double")
         medians = exact_quantiles(long, ["column"], "value", 0.5, out="_median")

@@ -124,3 +124,17 @@ def test_class_balance_shares(spark):
 def test_missing_rates_tokens(spark):
     df = spark.createDataFrame([("NA", None), ("x", "y")], "a string, b string")
     assert [(r["column"], r["missing_rate"]) for r in profiling.missing_rates(df).collect()] == [("a", 0.5), ("b", 0.5)]
+
+
+def test_approx_column_report_close_to_exact(spark):
+    rng = random.Random(3)
+    data = [(float(rng.randint(0, 500)), rng.choice(["a", "b", "c", None]), None) for _ in range(3000)]
+    df = spark.createDataFrame(data, "x double, t string, empty string")
+    exact = {r["column"]: r for r in profiling.column_report(df).collect()}
+    approx = {r["column"]: r for r in profiling.column_report(df, approximate=True).collect()}
+    assert set(exact) == set(approx) == {"x", "t", "empty"}
+    for c in exact:
+        assert approx[c]["missing_count"] == exact[c]["missing_count"]
+        assert approx[c]["nunique"] == pytest.approx(exact[c]["nunique"], rel=0.05)
+    assert approx["empty"]["nunique"] == 0
+    assert approx["x"]["median"] == pytest.approx(exact["x"]["median"], abs=2.0)
