@@ -16,7 +16,9 @@ from tabflow.functions import parsing as P
 from tabflow.operators import cleaning, profiling
 from tabflow.operators.replies import build_requests as build_request_rows
 from tabflow.plans import sqlparts as S
-from tabflow.sources.files import csv_scan, csv_sink, parquet_sink
+from tabflow.sources.files import csv_scan, csv_sink
+from tabflow.sources.files import csv_scan_text as csv_scan_text_rows
+from tabflow.sources.files import parquet_sink as land_parquet_folder
 from tabflow.sources.tables import read_table, run_folder
 
 RAW_COLUMNS = (
@@ -245,5 +247,97 @@ def csv_scan_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def land_parquet(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    path = parquet_sink(df, f"{run_folder(spark, name)}/table")
+    path = land_parquet_folder(df, f"{run_folder(spark, name)}/table")
     return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------- column and row selection
+
+def normalize_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalogue with column names stripped, lower-cased and spaces turned into `_`."""
+    return cleaning.normalize_names(films(spark, tables_dir))
+
+
+NORMALIZE_NAMES_SQL = "SELECT " + ", ".join(RAW_COLUMNS) + " FROM films_raw"
+
+
+def select_existing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trainer's columns that the catalogue has, in the trainer's order."""
+    return cleaning.select_existing(films(spark, tables_dir), presets.TRAINER_COLUMNS)
+
+
+SELECT_EXISTING_SQL = "SELECT " + ", ".join(
+    c for c in presets.TRAINER_COLUMNS if c in RAW_COLUMNS) + " FROM films_raw"
+
+
+def drop_column_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalogue without image paths, overview, id and titles."""
+    return cleaning.drop_column_groups(films(spark, tables_dir), text=True, ids=True)
+
+
+DROP_COLUMN_GROUPS_SQL = ("SELECT * EXCLUDE (backdrop_path, poster_path, overview, id, title, original_title) "
+                          "FROM films_raw")
+
+
+def drop_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Films whose parsed rating, vote count and popularity are all present, in or out of range."""
+    df = films(spark, tables_dir).select("id", *[P.to_number(c).alias(c) for c in presets.CRITICAL_COLUMNS])
+    return cleaning.drop_missing(df)
+
+
+DROP_MISSING_SQL = f"""
+SELECT id, vote_average, vote_count, popularity FROM (
+  SELECT id, {S.number('vote_average')} AS vote_average, {S.number('vote_count')} AS vote_count,
+         {S.number('popularity')} AS popularity FROM films_raw) t
+WHERE vote_average IS NOT NULL AND vote_count IS NOT NULL AND popularity IS NOT NULL
+"""
+
+
+def list_length(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of genre ids per film, repeats included; unreadable lists count 0."""
+    return films(spark, tables_dir).select("id", F.size(P.parse_int_list("genre_ids")).alias("n_genres"))
+
+
+LIST_LENGTH_SQL = f"SELECT id, CAST(len({S.int_list('genre_ids')}) AS INTEGER) AS n_genres FROM films_raw"
+
+
+def multi_hot(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
+    """A 0/1 `genre_<id>` flag per film for each of the `n` most frequent genre ids.
+
+    The vocabulary (at most `n` rows) is counted over every film first and is
+    the only thing brought to the driver; the flags are one projection.
+    """
+    df = films(spark, tables_dir).select("id", P.parse_int_list("genre_ids").alias("genres"))
+    top = [r["genre_id"] for r in cleaning.genre_frequency(df, "genres", n).collect()]
+    return cleaning.multi_hot(df, "genres", top)
+
+
+def default_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language with a missing value filled as `unknown` (the empty string kept, as the stream does)."""
+    return films(spark, tables_dir).select(
+        "id", P.default_category(F.col("original_language"), "unknown").alias("original_language"))
+
+
+DEFAULT_CATEGORY_SQL = "SELECT id, coalesce(original_language, 'unknown') AS original_language FROM films_raw"
+
+
+# ---------------------------------------------------------------- sinks and text scans
+
+def csv_scan_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the catalogue as CSV and read it back with every field as text and
+    the pandas-style NA spellings read as NULL."""
+    path = csv_sink(films(spark, tables_dir), f"{run_folder(spark, 'csv_scan_text')}/films_csv")
+    return csv_scan_text_rows(spark, path, null_tokens=True).select(*RAW_COLUMNS)
+
+
+CSV_SCAN_TEXT_SQL = "SELECT " + ", ".join(
+    f"(CASE WHEN NOT {S.null_token(c)} THEN CAST({c} AS VARCHAR) END) AS {c}" for c in RAW_COLUMNS
+) + " FROM films_raw"
+
+
+def parquet_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the catalogue as Parquet, overwriting, and read it back unchanged."""
+    return land_parquet(spark, films(spark, tables_dir), "parquet_sink")
+
+
+PARQUET_SINK_SQL = "SELECT * FROM films_raw"

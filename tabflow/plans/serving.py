@@ -127,6 +127,15 @@ def publish_requests(spark: SparkSession, tables_dir: str, n: int | None = None)
     return out
 
 
+def json_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each catalogue row's scoring request as one JSON object, NULL fields spelled `null`."""
+    reqs = R.build_requests(films(spark, tables_dir))
+    value = M.encode_json({"id": F.col("source_id"), "popularity": F.col("popularity"),
+                           "vote_count": F.col("vote_count"), "release_year": F.col("release_year"),
+                           "original_language": F.col("original_language")}, keep_nulls=True)
+    return reqs.select("source_id", value.alias("value"))
+
+
 # ---------------------------------------------------------------- streams
 
 def _run_available(query) -> None:

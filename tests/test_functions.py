@@ -122,3 +122,26 @@ def test_reply_encoding_leaves_out_null_score(spark):
 def test_weekday_starts_monday(spark, value, expected):
     df = spark.createDataFrame([(value.isoformat(),)], "x string")
     assert df.select(P.date_parts("x")[3]).first()[0] == expected
+
+
+def test_multi_hot_flags_match_membership(spark, sf0001):
+    from tabflow.plans import catalog
+    flags = catalog.multi_hot(spark, sf0001)
+    genre_cols = [c for c in flags.columns if c.startswith("genre_")]
+    top = [r["genre_id"] for r in catalog.genre_frequency(spark, sf0001).collect()]
+    assert genre_cols == [f"genre_{g}" for g in top]
+    # Ids repeat in the catalogue, so compare the rows as multisets.
+    want = sorted((r["id"], *[int(g in r["genres"]) for g in top])
+                  for r in catalog.parse_int_list(spark, sf0001).collect())
+    assert sorted(tuple(r) for r in flags.collect()) == want
+
+
+def test_json_encode_round_trip(spark, sf001):
+    from tabflow.plans import catalog, serving
+    encoded = serving.json_encode(spark, sf001)
+    schema = "id string, popularity double, vote_count double, release_year int, original_language string"
+    back = encoded.select(F.from_json("value", schema).alias("r")).select("r.*")
+    want = catalog.build_requests(spark, sf001).select(
+        F.col("source_id").alias("id"), "popularity", "vote_count", "release_year", "original_language")
+    assert back.exceptAll(want).isEmpty() and want.exceptAll(back).isEmpty()
+    assert encoded.filter(~F.col("value").contains('"popularity":')).isEmpty()
