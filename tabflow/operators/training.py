@@ -142,3 +142,38 @@ def score_one(df: DataFrame, model: PipelineModel, keep: Sequence[str]) -> DataF
     score = vector_to_array("probability")[1] if has_probability(model) else vector_to_array("rawPrediction")[1]
     return scored.select(*keep, F.col("prediction"), vector_to_array("rawPrediction")[1].alias("margin"),
                          score.alias("score"))
+
+
+def prediction_table(df: DataFrame, name: str, model: PipelineModel, keep: Sequence[str]) -> DataFrame:
+    """One model's predictions: columns `keep`, then model, prediction, score."""
+    scored = model.transform(model_inputs(df))
+    return scored.select(*keep, verdict(name, model).alias("_v")).select(*keep, "_v.*")
+
+
+def union_predictions(tables: Sequence[DataFrame]) -> DataFrame:
+    """Per-model prediction tables stacked by column name, duplicates kept."""
+    if not tables:
+        raise ValueError("no prediction tables to stack")
+    out = tables[0]
+    for t in tables[1:]:
+        out = out.unionByName(t)
+    return out
+
+
+def round_trip_report(df: DataFrame, fitted: Sequence[tuple[str, PipelineModel]],
+                      loaded: Sequence[tuple[str, PipelineModel]]) -> DataFrame:
+    """Score `df` with the in-memory models and their reloaded copies in one
+    pass and compare per model: rows, rows whose verdicts differ, and the
+    largest margin and score gaps.  Both lists must name the same models."""
+    if sorted(n for n, _ in fitted) != sorted(n for n, _ in loaded):
+        raise ValueError("fitted and loaded models differ")
+    both = score_all(score_all(df, fitted, margin=True, out="fitted"), loaded, margin=True, out="loaded")
+    pairs = both.select(F.inline(F.arrays_zip("fitted", "loaded")))
+    f, g = F.col("fitted"), F.col("loaded")
+    return pairs.groupBy(g["model"].alias("model")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(~(f["prediction"].eqNullSafe(g["prediction"]) & f["margin"].eqNullSafe(g["margin"])
+                     & f["score"].eqNullSafe(g["score"]))).alias("differing_rows"),
+        F.max(F.abs(f["margin"] - g["margin"])).alias("max_margin_gap"),
+        F.max(F.abs(f["score"] - g["score"])).alias("max_score_gap"),
+    )

@@ -341,3 +341,27 @@ def parquet_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 PARQUET_SINK_SQL = "SELECT * FROM films_raw"
+
+
+def log_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ln(1 + x) of the four capped serving columns alone, NULL kept."""
+    capped = films(spark, tables_dir).select(
+        "id", *[P.clamp_positive(P.to_number(c), presets.SERVING_CAPS[c]).alias(c) for c in _CAPPED])
+    return capped.select("id", *[P.log1p(c).alias(f"{c}_log") for c in _CAPPED])
+
+
+LOG_FEATURES_SQL = (
+    "SELECT id, " + ", ".join(f"ln(1 + {c}) AS {c}_log" for c in _CAPPED)
+    + " FROM (SELECT id, " + ", ".join(
+        f"{S.clamp(S.number(c), presets.SERVING_CAPS[c])} AS {c}" for c in _CAPPED) + " FROM films_raw) t"
+)
+
+
+def range_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sanity ranges alone on parsed numbers: rating 0 to 10, votes and
+    popularity from 0; a missing value fails its range."""
+    df = films(spark, tables_dir).select("id", *[P.to_number(c).alias(c) for c in presets.CRITICAL_COLUMNS])
+    return cleaning.range_filter(df).select("id", "vote_average", "vote_count", "popularity")
+
+
+RANGE_FILTER_SQL = CATALOG_FILTER_SQL

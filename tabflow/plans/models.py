@@ -210,6 +210,33 @@ def batch_score(spark: SparkSession, tables_dir: str) -> DataFrame:
         "row", "model", F.col("prediction").cast("int"), "margin", "score")
 
 
+def union_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each saved model's predictions for every feature-table row as its own
+    table, stacked by column name with duplicates kept.
+
+    The numbered rows are landed once, so every model scans the same rows
+    with the same numbers instead of re-ranking them.
+    """
+    run = hit_training(spark, tables_dir)
+    models = training.load_models(spark, run.model_dir)
+    folder = run_folder(spark, "union_predictions")
+    rows = spark.read.parquet(parquet_sink(sampling.ordinals(run.features, seed=0, out="row"), f"{folder}/rows"))
+    return training.union_predictions(
+        [training.prediction_table(rows, name, model, ["row"]) for name, model in models])
+
+
+def model_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every saved model reloaded from disk against the model it was saved
+    from, on the held-out rows: rows compared, rows whose prediction, margin
+    or score differ, and the largest gaps, with the saved path."""
+    run = hit_training(spark, tables_dir)
+    fitted = [(training.model_dir_name(n), run.models[n][1]) for n in MODEL_NAMES]
+    report = training.round_trip_report(run.test, fitted, training.load_models(spark, run.model_dir))
+    paths = spark.createDataFrame(training.list_model_paths(spark, run.model_dir), "model string, model_path string")
+    return report.join(F.broadcast(paths), "model").select(
+        "model", "model_path", "rows", "differing_rows", "max_margin_gap", "max_score_gap")
+
+
 # ---------------------------------------------------------------- feature fits
 
 def impute_mean(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -242,6 +242,22 @@ def stream_resume(spark: SparkSession, tables_dir: str, files: int = 8) -> DataF
     return serving.read_batches(spark, f"{folder}/replies", REPLY_SCHEMA).select("id", "predictions")
 
 
+def message_round_trip(spark: SparkSession, tables_dir: str, files: int = 4) -> DataFrame:
+    """The captured request topic replayed into a topic folder in arrival
+    order, read back by a stream and written by the file sink: every message
+    arrives once, unchanged."""
+    folder = run_folder(spark, "message_round_trip")
+    topic = topics.replay_topic(read_table(spark, tables_dir, "film_requests"), f"{folder}/topic", files)
+    q = (topics.message_stream(spark, topic, max_files_per_trigger=1).writeStream.format("parquet")
+         .option("path", f"{folder}/received").option("checkpointLocation", f"{folder}/checkpoint")
+         .trigger(availableNow=True).start())
+    _run_available(q)
+    return spark.read.parquet(f"{folder}/received").select(*serving.CAPTURE_COLUMNS)
+
+
+MESSAGE_ROUND_TRIP_SQL = "SELECT msg_id, topic_partition, topic_offset, msg_ts, value FROM film_requests"
+
+
 def stream_match_replies(spark: SparkSession, tables_dir: str, files: int = 12) -> DataFrame:
     """Requests and replies matched as two watermarked streams.
 

@@ -100,3 +100,23 @@ def test_stream_matching_equals_batch(spark, sf001):
     last = batch.agg(F.max("sent_ts")).first()[0]
     missing = [b[k] for k in b if k not in s]
     assert all((last - row[2]).total_seconds() <= 600 + 3 for row in missing)
+
+
+def test_union_predictions_equal_one_pass_scoring(spark, sf001, run):
+    stacked = models.union_predictions(spark, sf001)
+    one_pass = models.batch_score(spark, sf001).select("row", "model", "prediction", "score")
+    assert stacked.columns == ["row", "model", "prediction", "score"]
+    assert rows_of(stacked.collect()) == rows_of(one_pass.collect())
+    per_model = {r["model"]: r["count"] for r in stacked.groupBy("model").count().collect()}
+    assert set(per_model.values()) == {run.features.count()}
+
+
+def test_reloaded_models_score_exactly_as_saved(spark, sf001, run):
+    report = models.model_round_trip(spark, sf001).collect()
+    assert sorted(r["model"] for r in report) == ["hit_gbtclassifier", "hit_linearsvc", "hit_logisticregression",
+                                                  "hit_randomforest"]
+    n = run.test.count()
+    for r in report:
+        assert r["rows"] == n and r["differing_rows"] == 0
+        assert r["max_margin_gap"] == 0.0
+        assert r["model_path"].rstrip("/").endswith(r["model"])

@@ -13,7 +13,7 @@ CASES = [
         "normalize_category", "profit_roi", "clamp_positive", "catalog_filter", "threshold_label",
         "distinct_rows", "duplicate_count", "catalog_preview", "genre_frequency", "build_requests",
         "csv_round_trip", "normalize_names", "select_existing", "drop_column_groups", "drop_missing",
-        "list_length", "default_category", "csv_scan_text", "parquet_sink")
+        "list_length", "default_category", "csv_scan_text", "parquet_sink", "log_features", "range_filter")
 ] + [
     (profile, n) for n in (
         "table_overview", "missing_rates", "infer_numeric", "column_report", "variance_ranking", "histogram",
@@ -26,7 +26,7 @@ CASES = [
 ] + [
     (serving, n) for n in (
         "json_decode", "model_vote_shares", "match_replies", "reply_deadline_summary", "request_rejects",
-        "stream_features")
+        "stream_features", "message_round_trip")
 ]
 
 _DUCK = {}
