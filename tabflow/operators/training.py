@@ -68,15 +68,15 @@ def fit_models(train: DataFrame, model_dir: str, estimators: Sequence[tuple[str,
 
 
 # Rows per partition of training vectors.  Iterative learners run a job per
-# iteration, so tiny partitions only add scheduling cost.
+# iteration (a boosted model runs several per round), so partitions far below
+# this size only add scheduling cost to every iteration.
 ROWS_PER_TRAINING_PARTITION = 200_000
 
 
 def training_vectors(vectors: DataFrame) -> DataFrame:
     """Checkpoint training vectors in partitions sized to their row count."""
     n = vectors.count()
-    spark = vectors.sparkSession
-    parts = max(spark.sparkContext.defaultParallelism, -(-n // ROWS_PER_TRAINING_PARTITION))
+    parts = max(1, -(-n // ROWS_PER_TRAINING_PARTITION))
     return vectors.repartition(parts).checkpoint(eager=True)
 
 
