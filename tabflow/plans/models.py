@@ -399,8 +399,8 @@ def baseline_model(spark: SparkSession, tables_dir: str) -> Baseline:
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
     pre = features.fit_baseline_preprocessing(train, numeric, categorical)
-    train_v = pre.transform(train, keep=["target_hit"]).withColumn("label", F.col("target_hit").cast("double"))
-    train_v = train_v.checkpoint(eager=True)
+    train_v = training.training_vectors(
+        pre.transform(train, keep=["target_hit"]).select("features", F.col("target_hit").cast("double").alias("label")))
     n_train = train_v.count()
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=1.0 / max(n_train, 1),
                             elasticNetParam=0.0, standardization=False, maxIter=presets.BASELINE_MAX_ITER,
