@@ -1,15 +1,15 @@
 """Requests and replies as tables: building requests from catalogue rows,
 flattening reply bundles, and pairing each request with its first reply.
 
-Pairing is a range join (reply time within the deadline after sending).  It
-is written as an equi-join on (id, time bucket) with buckets as wide as the
-deadline, so a hot id such as a health probe is spread over its buckets
-instead of pairing every request with every reply of the id.
+Pairing is a range condition (reply time within the deadline after sending).
+It is answered by a running minimum inside (id, time bucket) partitions plus a
+one-row-per-bucket lookup, so a hot id such as a health probe is spread over
+its buckets and no request is paired with every reply of its id.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabflow import presets
@@ -80,28 +80,43 @@ def match_replies(requests: DataFrame, replies: DataFrame,
     """Each request message with a string id, paired with the earliest reply of
     the same id at or within `deadline_s` after sending (then lowest msg_id).
 
-    One shuffle join on (id, bucket) -- each request probes its own bucket and
-    the next -- and one aggregation on the request message id.
+    Time is cut into buckets as wide as the deadline, so a request's reply lies
+    in its own bucket or the next one.  Within its own bucket, a running
+    minimum over the id's messages in descending time order gives the next
+    reply at or after each request; for the next bucket, one row per (id,
+    bucket) holds that bucket's first reply and an equi-join looks it up.  No
+    request is ever paired with more than one reply, so a hot id costs rows
+    sorted, not pairs built.
     """
     width = int(round(deadline_s * 1_000_000))
     req = (requests.select("msg_id", message_id(F.col("value")).alias("id"), F.col("msg_ts").alias("sent_ts"))
-           .where(F.col("id").isNotNull()))
-    rep = (replies.select(F.col("msg_id").alias("reply_msg_id"), message_id(F.col("value")).alias("rid"),
-                          F.col("msg_ts").alias("reply_ts"))
-           .where(F.col("rid").isNotNull())
-           .withColumn("_b", F.floor(_micros(F.col("reply_ts")) / width)))
-    sent_b = F.floor(_micros(F.col("sent_ts")) / width)
-    probes = req.withColumn("_b", F.explode(F.array(sent_b, sent_b + 1)))
-    cond = (
-        (probes["id"] == rep["rid"]) & (probes["_b"] == rep["_b"])
-        & (rep["reply_ts"] >= probes["sent_ts"])
-        & (_micros(rep["reply_ts"]) <= _micros(probes["sent_ts"]) + width)
-    )
-    pairs = probes.join(rep, cond, "left")
-    best = pairs.groupBy("msg_id", "id", "sent_ts").agg(
-        F.min(F.when(F.col("reply_msg_id").isNotNull(),
-                     F.struct(F.col("reply_ts"), F.col("reply_msg_id")))).alias("_m")
+           .where(F.col("id").isNotNull())
+           .withColumn("_t", _micros(F.col("sent_ts"))))
+    rep = (replies.select(message_id(F.col("value")).alias("id"), F.col("msg_ts").alias("reply_ts"),
+                          F.col("msg_id").alias("reply_msg_id"))
+           .where(F.col("id").isNotNull())
+           .withColumn("_t", _micros(F.col("reply_ts"))))
+    reply = F.struct(F.col("reply_ts"), F.col("reply_msg_id"))
+    events = (
+        req.select("id", "_t", F.lit(0).alias("_kind"), "msg_id", "sent_ts")
+        .unionByName(rep.select("id", "_t", F.lit(1).alias("_kind"), "reply_ts", "reply_msg_id"),
+                     allowMissingColumns=True)
+        .select("id", "_t", "_kind", "msg_id", "sent_ts", F.floor(F.col("_t") / width).alias("_b"),
+                F.when(F.col("_kind") == 1, reply).alias("_r"))
     )
+    # Descending time with replies before requests of the same instant, so the
+    # running frame of a request covers every reply at or after it.
+    w = (Window.partitionBy("id", "_b").orderBy(F.desc("_t"), F.desc("_kind"))
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    own = (events.withColumn("_same", F.min("_r").over(w))
+           .where(F.col("_kind") == 0)
+           .select("msg_id", "id", "sent_ts", "_t", "_b", "_same"))
+    firsts = (rep.groupBy(F.col("id").alias("_nid"), (F.floor(F.col("_t") / width) - 1).alias("_nb"))
+              .agg(F.min(reply).alias("_next")))
+    looked = own.join(firsts, (own["id"] == firsts["_nid"]) & (own["_b"] == firsts["_nb"]), "left")
+    m = F.coalesce(F.col("_same"), F.col("_next"))
+    in_time = F.when(_micros(m["reply_ts"]) <= F.col("_t") + width, m)
+    best = looked.groupBy("msg_id", "id", "sent_ts").agg(F.min(in_time).alias("_m"))
     return best.select(
         "msg_id", "id", "sent_ts",
         F.col("_m.reply_msg_id").alias("reply_msg_id"),

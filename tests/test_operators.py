@@ -186,6 +186,30 @@ def test_match_replies_deadline_rules(spark):
     assert out[5]["reply_msg_id"] == 13 and out[5]["latency_ms"] == 3000.0
 
 
+def test_match_replies_equals_brute_force_with_hot_id(spark):
+    rnd = random.Random(7)
+    t0 = dt.datetime(2026, 5, 4, 12, 0, 0)
+    # Made-up traffic: id "hot" carries most messages; times on a 0.5 s grid
+    # so equal instants and exact deadline edges occur.
+    ids = ["hot"] * 6 + ["a", "b", "c"]
+    reqs = [(i, 0, i, t0 + dt.timedelta(seconds=rnd.randrange(0, 80) / 2), json.dumps({"id": rnd.choice(ids)}))
+            for i in range(300)]
+    reps = [(1000 + i, 0, i, t0 + dt.timedelta(seconds=rnd.randrange(0, 90) / 2),
+             json.dumps({"id": rnd.choice(ids)})) for i in range(300)]
+    reqs.append(reqs[0])  # a repeated request message
+    schema = "msg_id bigint, topic_partition int, topic_offset bigint, msg_ts timestamp, value string"
+    got = {r["msg_id"]: (r["reply_msg_id"], r["timed_out"])
+           for r in replies.match_replies(spark.createDataFrame(reqs, schema),
+                                          spark.createDataFrame(reps, schema), deadline_s=3.0).collect()}
+    want = {}
+    for mid, _, _, ts, v in reqs:
+        rid = json.loads(v)["id"]
+        cands = sorted((rts, rmid) for rmid, _, _, rts, rv in reps
+                       if json.loads(rv)["id"] == rid and ts <= rts <= ts + dt.timedelta(seconds=3))
+        want[mid] = (cands[0][1], False) if cands else (None, True)
+    assert got == want
+
+
 def test_flatten_bundle_orders_and_keeps_empty(spark):
     # Made-up reply messages.
     vals = ['{"id":"r","predictions":[{"model":"b","prediction":1,"score":0.9},{"model":"a","prediction":0}]}',
