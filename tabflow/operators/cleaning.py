@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabflow import presets
@@ -88,15 +88,10 @@ def genre_frequency(df: DataFrame, list_col: str = "genres", n: int = 20,
     )
     top = counts.orderBy(F.desc("n"), F.asc(element)).limit(n)
     return top.withColumn(
-        "rank", F.row_number().over(_rank_window(F.desc("n"), F.asc(element)))
+        "rank", F.row_number().over(Window.orderBy(F.desc("n"), F.asc(element)))
     ).select(element, "n", "rank")
 
 
-def _rank_window(*order):
-    from pyspark.sql import Window
-    return Window.orderBy(*order)
-
-
 def multi_hot(df: DataFrame, list_col: str, elements: Sequence[int], prefix: str = "genre_") -> DataFrame:
     """A 0/1 column `<prefix><id>` per element, in the given order; drops the list."""
     cols = [F.array_contains(list_col, F.lit(e)).cast("int").alias(f"{prefix}{e}") for e in elements]

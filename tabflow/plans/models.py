@@ -26,7 +26,7 @@ from tabflow.functions import parsing as P
 from tabflow.operators import cleaning, features, labeling, metrics, profiling, sampling, training
 from tabflow.plans import sqlparts as S
 from tabflow.plans.catalog import films
-from tabflow.plans.profile import INFERRED_SQL, _nulled, inferred_films
+from tabflow.plans.profile import INFERRED_SQL, inferred_films
 from tabflow.sources.files import csv_sink, parquet_sink
 from tabflow.sources.tables import run_folder
 
