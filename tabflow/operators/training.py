@@ -14,12 +14,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, LinearSVC, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from tabflow import presets
 from tabflow.operators.features import fit_trainer_preprocessing, model_inputs
@@ -58,15 +60,32 @@ def fit_models(train: DataFrame, model_dir: str, estimators: Sequence[tuple[str,
     train = model_inputs(train, numeric, categorical)
     pre = fit_trainer_preprocessing(train, numeric, categorical)
     vectors = training_vectors(pre.transform(train).select("features", "label"))
+    fitted = fit_concurrently(vectors, estimators)
     out = []
-    for name, est in estimators:
-        model = PipelineModel(stages=list(pre.stages) + [est.fit(vectors)])
+    for name, _ in estimators:
+        model = PipelineModel(stages=list(pre.stages) + [fitted[name]])
         path = f"{model_dir.rstrip('/')}/{model_dir_name(name)}"
         model.write().overwrite().save(path)
         out.append((name, path, model))
     return out
 
 
+def fit_concurrently(vectors: DataFrame, estimators: Sequence[tuple[str, object]]) -> dict:
+    """Fit every estimator on the same vectors, each from its own thread.
+
+    Each fit is a chain of Spark jobs; submitting the chains together lets
+    the scheduler run one fit's tasks while another waits on its driver-side
+    step, so the wall time approaches the slowest fit rather than the sum.
+    Every fit is seeded, so the models equal sequential fits.
+    """
+    if not estimators:
+        return {}
+    in_session = inheritable_thread_target(vectors.sparkSession)
+    with ThreadPoolExecutor(max_workers=len(estimators)) as pool:
+        futures = {name: pool.submit(in_session(est.fit), vectors) for name, est in estimators}
+        return {name: f.result() for name, f in futures.items()}
+
+
 # Rows per partition of training vectors.  Iterative learners run a job per
 # iteration (a boosted model runs several per round), so partitions far below
 # this size only add scheduling cost to every iteration.

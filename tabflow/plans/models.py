@@ -100,10 +100,10 @@ class HitTraining:
         return self.split.where(F.col("split") == "test").drop("split")
 
     def fit(self, names: list[str], estimators: dict) -> None:
-        for name in names:
-            if name in self.models:
-                continue
-            fitted = estimators[name].fit(self.vectors)
+        todo = [(name, estimators[name]) for name in names if name not in self.models]
+        fitted_all = training.fit_concurrently(self.vectors, todo)
+        for name, _ in todo:
+            fitted = fitted_all[name]
             model = PipelineModel(stages=list(self.preprocessing.stages) + [fitted])
             path = f"{self.model_dir}/{training.model_dir_name(name)}"
             model.write().overwrite().save(path)
