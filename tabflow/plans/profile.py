@@ -87,9 +87,13 @@ INFER_NUMERIC_SQL = " UNION ALL ".join(_infer_row(c) for c in RAW_COLUMNS)
 
 
 def column_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-column profile after inference, written as a headed CSV report."""
-    report = profiling.column_report(inferred_films(spark, tables_dir))
-    csv_sink(report, f"{run_folder(spark, 'column_report')}/column_report")
+    """Per-column profile after inference, written as a headed CSV report.
+
+    The report (one row per column) is checkpointed first, so writing it and
+    returning it profile the table once."""
+    folder = run_folder(spark, "column_report")
+    report = profiling.column_report(inferred_films(spark, tables_dir)).checkpoint(eager=True)
+    csv_sink(report, f"{folder}/column_report")
     return report
 
 
