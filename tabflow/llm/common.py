@@ -28,8 +28,7 @@ def free_name(df: DataFrame, *wanted: str) -> list[str]:
 
 def word_list(text: Column) -> Column:
     """The runs of characters other than ASCII white space; none for NULL or blank text."""
-    trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(WHITE_SPACE))
-    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, WHITE_SPACE_RUN))
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), WHITE_SPACE_RUN), "")
 
 
 def row_key(doc_id: str, text: str) -> Column:

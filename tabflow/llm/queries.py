@@ -6,10 +6,10 @@ returns the operator's full result as one row per document or page.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabflow.llm import decontaminate
+from tabflow.llm import decontaminate, line_dedup, mixing
 from tabflow.llm import quality_rules as rules
 from tabflow.sources.tables import read_table
 
@@ -31,3 +31,27 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         F.col("key.id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def boilerplate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that at least ten sources carry."""
+    docs = read_table(spark, tables_dir, "documents")
+    cleaned = line_dedup.remove_widespread_lines(docs, length="n_chars", n_removed="n_lines_removed")
+    return cleaned.select("doc_id", "source", "n_lines_removed", "n_chars", "text")
+
+
+#: Target weights of the training mixture; sources within a language weigh the same.
+MIXTURE = {"crawl": 0.4, "curated": 0.6,
+           "crawl/en": 0.6, "crawl/de": 0.15, "crawl/fr": 0.15, "crawl/es": 0.1,
+           "curated/en": 0.5, "curated/de": 0.2, "curated/fr": 0.2, "curated/es": 0.1}
+
+
+def mixture_levels() -> list[Column]:
+    """Domain, language and source; `src0` is the general crawl, all other sources are curated."""
+    return [F.when(F.col("source") == "src0", "crawl").otherwise("curated"), F.col("lang"), F.col("source")]
+
+
+def training_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that make up a mixture with the target weights, and how often each is used."""
+    docs = read_table(spark, tables_dir, "documents")
+    return mixing.mix(docs, mixture_levels(), MIXTURE).select("doc_id", "lang", "source", "copies")
