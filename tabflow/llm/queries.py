@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabflow.llm import decontaminate, line_dedup, mixing
+from tabflow.llm import decontaminate, line_dedup, mixing, simhash
 from tabflow.llm import quality_rules as rules
 from tabflow.sources.tables import read_table
 
@@ -55,3 +55,9 @@ def training_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents that make up a mixture with the target weights, and how often each is used."""
     docs = read_table(spark, tables_dir, "documents")
     return mixing.mix(docs, mixture_levels(), MIXTURE).select("doc_id", "lang", "source", "copies")
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and its group of near duplicates."""
+    groups = simhash.near_duplicate_groups(read_table(spark, tables_dir, "documents"))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
