@@ -6,11 +6,15 @@ returns the operator's full result as one row per document or page.
 
 from __future__ import annotations
 
+import hashlib
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabflow.llm import decontaminate, line_dedup, mixing, simhash
+from tabflow.llm import decontaminate, line_dedup, mixing, pseudonyms, quality_classifier, simhash
 from tabflow.llm import quality_rules as rules
+from tabflow.llm.common import landed
 from tabflow.sources.tables import read_table
 
 
@@ -61,3 +65,26 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and its group of near duplicates."""
     groups = simhash.near_duplicate_groups(read_table(spark, tables_dir, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score for every document, learnt from four fifths of the labelled ones."""
+    docs = read_table(spark, tables_dir, "documents").withColumn(
+        "held_out", F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0)
+    described = landed(quality_classifier.document_statistics(docs).select("doc_id", "held_out", "statistics"), "statistics")
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality")
+    model = quality_classifier.fit(described.filter("NOT held_out").join(labels, "doc_id"), "quality")
+    scored = described.withColumn("score", quality_classifier.score(model))
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def pseudonymous_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its personal numbers, dates, addresses and tokens replaced.
+
+    The secret key is the session's `spark.tabflow.pseudonymKey`.  Without it
+    each run draws a new key, so that pseudonyms are linked within the run only.
+    """
+    key = spark.conf.get("spark.tabflow.pseudonymKey", None)
+    secret = hashlib.sha256(key.encode()).digest() if key else secrets.token_bytes(32)
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return pseudonyms.pseudonymize(docs, secret, n_values="n_values")
