@@ -12,10 +12,10 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabflow.llm import decontaminate, line_dedup, mixing, pseudonyms, quality_classifier, simhash
+from tabflow.llm import decontaminate, line_dedup, mixing, pseudonyms, quality_classifier, simhash, warc
 from tabflow.llm import quality_rules as rules
 from tabflow.llm.common import landed
-from tabflow.sources.tables import read_table
+from tabflow.sources.tables import read_table, run_folder
 
 
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,3 +88,17 @@ def pseudonymous_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     secret = hashlib.sha256(key.encode()).digest() if key else secrets.token_bytes(32)
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return pseudonyms.pseudonymize(docs, secret, n_values="n_values")
+
+
+def page_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive every page, read the archives back and list the captures in order.
+
+    The table has no capture times, so pages count as fetched one a second in
+    the order of their ids.
+    """
+    path = run_folder(spark, "archives")
+    fetched = F.timestamp_seconds(F.lit(1_700_000_000) + F.col("page_id"))
+    warc.write_archives(read_table(spark, tables_dir, "pages"), path, record_id="page_id", url="url", payload="html", captured_at=fetched)
+    return warc.capture_index(spark, path).select(
+        F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to",
+        "url_key", "captured_at", "archive", "position")
