@@ -20,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
                      .withColumn("root", F.col("node")), "graph-members")
     step = 0
     while not edges.isEmpty():
-        rank = lambda node: F.struct(F.xxhash64(F.lit(step), node), F.col(node).alias("node"))  # noqa: B023,E731
+        rank = lambda node: F.struct(F.xxhash64(F.lit(step), node), F.col(node).alias("node"))
         ends = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         joins = landed(ends.groupBy("a").agg(F.min(rank("b")).alias("best")).select(
             F.col("a").alias("root"), F.least(rank("a"), "best")["node"].alias("next")), "graph-joins")

@@ -75,7 +75,7 @@ def _rarest_pairs(index: Index) -> DataFrame:
              .groupBy("item", "phrase")
              .agg(F.sort_array(F.collect_list(F.struct("at", F.coalesce("n", F.lit(0)).alias("n"), "term"))).alias("terms")))
     starts = F.sequence(F.lit(1), F.greatest(F.size("terms") - (WINDOW_WORDS - 1), F.lit(1)))
-    by_count = lambda start: F.sort_array(F.transform(
+    by_count = lambda start: F.sort_array(F.transform(
         F.slice("terms", start, WINDOW_WORDS), lambda t: F.struct(t["n"], t["at"], t["term"])))
     pairs = F.array_distinct(F.transform(starts, lambda start: F.slice(by_count(start), 1, 2)))
     return (known.select("item", "phrase", F.explode(pairs).alias("pair"))

@@ -43,7 +43,7 @@ def share_budget(children: DataFrame) -> DataFrame:
     family = Window.partitionBy("parent")
     by_fill = family.orderBy(F.col("fill"), F.col("path"))
     before = by_fill.rowsBetween(Window.unboundedPreceding, -1)
-    total = lambda name, window: F.coalesce(F.sum(name).over(window), F.lit(0.0))
+    total = lambda name, window: F.coalesce(F.sum(name).over(window), F.lit(0.0))
     rates = (
         children.withColumn("fill", F.when(F.col("weight") > 0, F.col("capacity") / F.col("weight")).otherwise(math.inf))
         .withColumn("rate", F.try_divide(F.col("budget") - total("capacity", before),
@@ -64,7 +64,7 @@ def leaf_budgets(leaves: DataFrame, n_levels: int, weights: Mapping[str, float],
     given = spark.createDataFrame(list(weights.items()) or [("", 1.0)], "path string, weight double")
     budgets = spark.createDataFrame([("", float(budget))], "path string, budget double")
     for depth in range(1, n_levels + 1):
-        up_to = lambda n: F.concat_ws("/", F.slice("names", 1, n))  # noqa: B023,E731
+        up_to = lambda n: F.concat_ws("/", F.slice("names", 1, n))
         nodes = (leaves.groupBy(up_to(depth).alias("path"), up_to(depth - 1).alias("parent"))
                  .agg((F.sum("tokens") * float(max_epochs)).alias("capacity")))
         budgets = share_budget(

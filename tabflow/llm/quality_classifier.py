@@ -38,7 +38,7 @@ def document_statistics(docs: DataFrame, text: str = "text", into: str = "statis
     """`docs` with an array of statistics of the text alone; all 0 for NULL and blank texts."""
     ledger, = free_name(docs, "ledger")
     m = F.col(ledger)
-    per = lambda count, of: F.coalesce(F.try_divide(m[count], m[of]), F.lit(0.0))
+    per = lambda count, of: F.coalesce(F.try_divide(m[count], m[of]), F.lit(0.0))
     statistics = F.array(
         F.log1p(m["n_words"]), F.log1p(20 * per("n_symbols", "n_words")), F.log1p(20 * per("n_exclamations", "n_words")),
         F.sqrt(per("n_repeat_words", "n_words")), F.sqrt(per("n_dup_lines", "n_lines")), F.log1p(per("word_chars", "n_words")))

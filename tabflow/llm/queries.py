@@ -12,7 +12,7 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabflow.llm import decontaminate, line_dedup, mixing, pseudonyms, quality_classifier, simhash, warc
+from tabflow.llm import decontaminate, html_text, line_dedup, mixing, pseudonyms, quality_classifier, simhash, warc
 from tabflow.llm import quality_rules as rules
 from tabflow.llm.common import landed
 from tabflow.sources.tables import read_table, run_folder
@@ -102,3 +102,9 @@ def page_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warc.capture_index(spark, path).select(
         F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to",
         "url_key", "captured_at", "archive", "position")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    texts = read_table(spark, tables_dir, "pages").select("page_id", "url", html_text.extract_text(F.col("html")).alias("text"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))

@@ -104,7 +104,7 @@ def _sorted_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
                 if fields["WARC-Type"] == "response" and base64.b32encode(hashlib.sha1(body).digest()).decode() != digest:
                     raise ValueError(f"damaged record at {at} in {path}")
-                number = lambda name: int(fields[name][10:-1]) if name in fields else None  # noqa: B023,E731
+                number = lambda name: int(fields[name][10:-1]) if name in fields else None
                 url = fields["WARC-Target-URI"]
                 run.append((url_key(url), pd.Timestamp(fields["WARC-Date"]).tz_localize(None), number("WARC-Record-ID"), url,
                             fields["WARC-Type"], number("WARC-Refers-To"), int(fields["WARC-Payload-Length"]), digest, path, at))
@@ -128,7 +128,7 @@ def merge_runs(runs: list[list[tuple]]) -> Iterator[tuple]:
         size *= 2
     sources = [iter(run) for run in runs] + [iter(())] * (size - len(runs))
     heads = [next(source, None) for source in sources]
-    beats = lambda a, b: heads[b] is None or (heads[a] is not None and heads[a] <= heads[b])
+    beats = lambda a, b: heads[b] is None or (heads[a] is not None and heads[a] <= heads[b])
     losers, winners = [0] * size, [0] * size + list(range(size))
     for node in range(size - 1, 0, -1):
         a, b = winners[2 * node], winners[2 * node + 1]
