@@ -12,7 +12,7 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabflow.llm import decontaminate, html_text, line_dedup, mixing, pseudonyms, quality_classifier, simhash, warc
+from tabflow.llm import decontaminate, html_text, line_dedup, mixing, pseudonyms, quality_classifier, simhash, suffix_dedup, warc
 from tabflow.llm import quality_rules as rules
 from tabflow.llm.common import landed
 from tabflow.sources.tables import read_table, run_folder
@@ -108,3 +108,11 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
     texts = read_table(spark, tables_dir, "pages").select("page_id", "url", html_text.extract_text(F.col("html")).alias("text"))
     return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that occur again anywhere."""
+    docs = suffix_dedup.remove_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return docs.select("doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("kept")).alias("n_removed"),
+                       "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
