@@ -75,7 +75,9 @@ def rule_ledger(docs: DataFrame, text: str = "text", into: str = "ledger") -> Da
             F.coalesce(_repeated_words(ordered), F.lit(0)).cast("long").alias("n_repeat_words"))))
     bits = (F.when(rule.fails(F.col(into)), F.lit(1 << k)).otherwise(F.lit(0)) for k, rule in enumerate(RULES))
     failed = reduce(Column.bitwiseOR, bits).cast("long")
-    return measured.withColumn(into, F.struct(f"{into}.*", failed.alias("failed"))).select(*docs.columns, into)
+    # A filter on the ledger must not be moved in front of it, where it would measure every text again for each rule.
+    # Filters aren't moved across a generator, so the ledger comes out of one.
+    return measured.select(*docs.columns, F.explode_outer(F.array(F.struct(f"{into}.*", failed.alias("failed")))).alias(into))
 
 
 def _with_window_hashes(df: DataFrame, words: str, into: str) -> DataFrame:
