@@ -49,3 +49,12 @@ def landed(df: DataFrame, name: str) -> DataFrame:
     path = run_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def sent_if_small(table: DataFrame, most_bytes: int = 32 << 20) -> DataFrame:
+    """`table`, marked to be copied to every executor in a join if its rows measure at most `most_bytes`.
+
+    Beyond that Spark joins it by a shuffle.
+    """
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(table) if size <= most_bytes else table

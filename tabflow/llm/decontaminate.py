@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabflow.llm.common import free_name, landed, row_key
+from tabflow.llm.common import free_name, landed, row_key, sent_if_small
 
 #: Consecutive item words that count as a copy.
 WINDOW_WORDS = 13
@@ -102,11 +102,10 @@ def phrase_matches(docs: DataFrame, index: Index, *, doc_id: str = "doc_id", tex
     Returns `key`, `items` (sorted ids of the items copied from) and `n_hit`,
     the number of document words inside any copied window.
     """
-    # Landed, so that Spark knows its size and moves it rather than the texts where it is small.
     found = landed(_candidates(index).groupBy("key").agg(
         F.collect_set(F.struct("item", "phrase", "offset")).alias("places")), "benchmark-candidates")
     rows = (docs.select(row_key(doc_id, text).alias("key"), F.col(text).alias("text"))
-            .join(found, "key").withColumn("words", phrase_words(F.col("text"))))
+            .join(sent_if_small(found), "key").withColumn("words", phrase_words(F.col("text"))))
 
     def copies(place: Column) -> Column:
         width = F.least(F.size(place["phrase"]), F.lit(WINDOW_WORDS))
@@ -164,4 +163,4 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, *, doc_id: str = "doc_i
     key, = free_name(docs, "key")
     bad = landed(contamination(docs, items, doc_id=doc_id, text=text).filter("contaminated")
                  .select(F.col("key").alias(key)).distinct(), "contaminated-documents")
-    return docs.withColumn(key, row_key(doc_id, text)).join(bad, key, "left_anti").select(*docs.columns)
+    return docs.withColumn(key, row_key(doc_id, text)).join(sent_if_small(bad), key, "left_anti").select(*docs.columns)

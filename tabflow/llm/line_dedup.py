@@ -76,7 +76,7 @@ def remove_widespread_lines(docs: DataFrame, *, doc_id: str = "doc_id", text: st
     ends = F.concat(F.transform(found, lambda line: line["at"]), F.array(F.size(parts)))
     kept = F.flatten(F.transform(F.arrays_zip(starts.alias("start"), ends.alias("end")), lambda gap: F.slice(
         parts, gap["start"] + 1, gap["end"] - gap["start"])))
-    joined = (docs.withColumn(key, row_key(doc_id, text)).join(places, key, "left")
+    joined = (docs.withColumn(key, row_key(doc_id, text)).join(places.hint("merge"), key, "left")
               .withColumn(keep, F.col(found).isNull() | (lost > MOST_LOST * F.char_length(text)))
               .withColumn(parts, F.when(~F.col(keep), parts_of))
               .withColumn(text, F.when(F.col(keep), F.col(text)).otherwise(F.array_join(kept, "\n"))))

@@ -166,6 +166,6 @@ def drop_near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str =
     n, = free_name(docs, "n")
     kept = landed(groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id")
                   .agg(F.count(F.lit(1)).alias(n)).withColumnRenamed("doc_id", "kept_id"), "kept-documents")
-    chosen = docs.join(kept, docs[doc_id].eqNullSafe(kept["kept_id"]))
+    chosen = docs.join(kept.hint("merge"), docs[doc_id].eqNullSafe(kept["kept_id"]))
     once = chosen.filter(F.col(n) == 1).select(*docs.columns)
     return once.unionAll(chosen.filter(F.col(n) > 1).select(*docs.columns).dropDuplicates([doc_id]))

@@ -30,9 +30,7 @@ BLOCK = 1 << 19
 #: Anchors with more different surroundings than this are compared by digests of windows, which no single task gathers.
 CROWDED = 32
 #: Bytes of text whose suffixes are sorted together, about.
-SORTED_BYTES = 4 << 20
-#: Largest table of places, in bytes, that every executor gets a copy of; larger ones are joined by shuffle.
-BROADCAST_BYTES = 32 << 20
+SORTED_BYTES = 1 << 20
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -121,25 +119,27 @@ def _sorted_spans(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
         yield from pa.table({"key": table["key"].take(pa.array(owner[begin])), "start": within[begin],
                              "end": within[end] + length}).to_batches()
 
+    def whole_groups(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        """Sort about SORTED_BYTES at a time, cutting only between groups."""
+        anchors, n = table["anchor"].to_numpy(), (table["last"].to_numpy() - table["first"].to_numpy()) + length
+        heads = np.flatnonzero(np.concatenate(([True], anchors[1:] != anchors[:-1])))
+        block = (np.cumsum(n) - n)[heads] // SORTED_BYTES
+        cuts = [0, *heads[1:][block[1:] != block[:-1]].tolist(), len(anchors)]
+        for from_, to in zip(cuts, cuts[1:]):
+            yield from places(table.slice(from_, to - from_))
+
     for batch in batches:
-        held.append(batch)
-        if sum(b.column("data").nbytes for b in held) < SORTED_BYTES:
+        if not len(batch):
             continue
+        held.append(batch)
         table = pa.Table.from_batches(held)
         anchors = table["anchor"].to_numpy()
-        whole = int(np.searchsorted(anchors, anchors[-1]))  # the last group may go on in the next batch
+        whole = int(np.flatnonzero(anchors == anchors[-1])[0])  # the last group may go on in the next batch
         if whole:
-            yield from places(table.slice(0, whole))
+            yield from whole_groups(table.slice(0, whole))
             held = table.slice(whole).to_batches()
-    if held and sum(map(len, held)):
-        yield from places(pa.Table.from_batches(held))
-
-
-def _with_places(docs: DataFrame, places: DataFrame, how: str) -> DataFrame:
-    """Join a table of (key, places) by its key; it goes to the texts while it is small, else both are shuffled."""
-    key, spans = places.columns
-    size = places.agg(F.sum(F.size(spans) * 24 + 48)).first()[0] or 0
-    return docs.join(F.broadcast(places) if size <= BROADCAST_BYTES else places, key, how)
+    if held:
+        yield from whole_groups(pa.Table.from_batches(held))
 
 
 def repeated_places(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -163,7 +163,7 @@ def repeated_places(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     wanted = landed(chosen.groupBy("key").agg(F.collect_list(F.struct("anchor", "crowded", "place", "first", "last")).alias("places")), "wanted-spans")
     data = F.col("text").cast("binary")
     spans = landed(
-        _with_places(docs, wanted, "inner").select("key", F.explode_outer(F.transform("places", lambda p: F.struct(
+        docs.join(wanted.hint("merge"), "key").select("key", F.explode_outer(F.transform("places", lambda p: F.struct(
             p["anchor"].alias("anchor"), p["crowded"].alias("crowded"), p["place"].alias("place"), p["first"].alias("first"), p["last"].alias("last"),
             F.substring(data, (p["first"] + 1).cast("int"), (p["last"] - p["first"] + length).cast("int")).alias("data")))).alias("span"))
         .select("key", "span.*"), "spans")
@@ -208,6 +208,6 @@ def remove_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
         return pd.DataFrame([_without((t or "").encode(), [] if p is None else [(x["start"], x["end"]) for x in p])
                              for t, p in zip(texts, places)], columns=["kept", "n"])
 
-    done = _with_places(docs.withColumn(key, row_key(doc_id, text)), places, "left").withColumn(
+    done = docs.withColumn(key, row_key(doc_id, text)).join(places.hint("merge"), key, "left").withColumn(
         cut, F.pandas_udf(without, "kept binary, n long")(text, spans))
     return done.select(*docs.columns, F.col(cut)["kept"].alias(kept), F.col(cut)["n"].alias(n_spans))
