@@ -11,6 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabflow.functions.parsing import finite
+
 # The fields a scoring request may carry, with their types.
 REQUEST_FIELDS = (
     ("id", "string"),
@@ -54,8 +56,14 @@ def json_kind(v: Column, path: str = "$") -> Column:
 
 
 def is_json_object(value) -> Column:
-    """Whether the text is a JSON object (repeated keys allowed)."""
-    return F.json_object_keys(_col(value).cast("string")).isNotNull()
+    """Whether the text is one JSON object and nothing else (repeated keys allowed).
+
+    As the only element of an array it must make an array of length 1, which
+    text behind the object or a second object does not.
+    """
+    text = _col(value).cast("string")
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.json_object_keys(text).isNotNull() & F.coalesce(alone, F.lit(False))
 
 
 def _decode_schema(fields) -> str:
@@ -80,6 +88,8 @@ def decode_request(value, fields=REQUEST_FIELDS) -> list[Column]:
         f = parsed[n]
         if t == "string":
             f = F.when(F.schema_of_variant(f) == "STRING", F.variant_get(f, "$", "string"))
+        elif t == "double":
+            f = finite(f)  # JSON typing takes the texts "NaN" and "Infinity" for numbers
         out.append(F.when(obj, f).alias(n))
     return out
 

@@ -27,6 +27,15 @@ from tabflow.operators.quantiles import exact_quantiles
 BROADCAST_VOCABULARY_ROWS = 100_000
 
 
+#: Stands for the empty category in fitted stages, whose slots need a name; it sorts first, as the empty one does.
+EMPTY_CATEGORY = "\u0000"
+
+
+def named_category(c: Column) -> Column:
+    """A category's text, with EMPTY_CATEGORY for the empty one."""
+    return F.when(c == "", EMPTY_CATEGORY).otherwise(c)
+
+
 def model_inputs(df: DataFrame, numeric: Sequence[str] = presets.TRAINER_NUMERIC_FEATURES,
                  categorical: Sequence[str] = presets.TRAINER_CATEGORICAL_FEATURES) -> DataFrame:
     """The model's input columns with their fixed types: numbers as doubles,
@@ -45,7 +54,7 @@ def model_inputs(df: DataFrame, numeric: Sequence[str] = presets.TRAINER_NUMERIC
         else:
             out.append(F.lit(None).cast("double").alias(c))
     for c in categorical:
-        out.append((F.col(c).cast("string") if c in cols else F.lit(None).cast("string")).alias(c))
+        out.append((named_category(F.col(c).cast("string")) if c in cols else F.lit(None).cast("string")).alias(c))
     return df.select(out)
 
 
@@ -112,13 +121,14 @@ def index_category(df: DataFrame, col: str) -> DataFrame:
 def one_hot_slots(df: DataFrame, col: str) -> DataFrame:
     """Per index_category row: the slot set by its one-hot vector (NULL for all
     zeros) and the vector width."""
+    df = df.withColumn(col, named_category(F.col(col)))
     indexed = index_category(df, col)
     model = OneHotEncoder(inputCol="idx_d", outputCol="v", dropLast=True).fit(
         StringIndexer(inputCol=col, outputCol="idx_d", handleInvalid="keep").fit(df).transform(df))
     enc = model.transform(indexed.withColumn("idx_d", F.col("idx").cast("double")))
     arr = vector_to_array("v")
     return enc.select(
-        col,
+        F.when(F.col(col) == EMPTY_CATEGORY, "").otherwise(F.col(col)).alias(col),
         F.when(F.array_position(arr, 1.0) > 0, F.array_position(arr, 1.0) - 1).cast("int").alias("slot"),
         F.size(arr).alias("width"),
     )

@@ -28,7 +28,7 @@ from tabflow.plans import sqlparts as S
 from tabflow.plans.catalog import films
 from tabflow.plans.profile import INFERRED_SQL, inferred_films
 from tabflow.sources.files import csv_sink, parquet_sink
-from tabflow.sources.tables import run_folder
+from tabflow.sources.tables import run_folder, table_version
 
 NUMERIC_FEATURES = presets.TRAINER_NUMERIC_FEATURES
 
@@ -115,8 +115,8 @@ MODEL_NAMES = ("LogisticRegression", "RandomForest", "GBTClassifier", "LinearSVC
 
 
 def hit_training(spark: SparkSession, tables_dir: str, names=MODEL_NAMES) -> HitTraining:
-    """Train (once per session and input folder) the named classifiers."""
-    key = (id(spark), tables_dir)
+    """Train the named classifiers, once per session and state of the catalogue."""
+    key = (id(spark), table_version(spark, tables_dir, "films_raw"))
     run = _RUNS.get(key)
     if run is None:
         folder = run_folder(spark, "hit_models")
@@ -392,7 +392,7 @@ def baseline_inputs(spark: SparkSession, tables_dir: str):
 
 
 def baseline_model(spark: SparkSession, tables_dir: str) -> Baseline:
-    key = (id(spark), tables_dir)
+    key = (id(spark), table_version(spark, tables_dir, "films_raw"))
     if key in _BASELINES:
         return _BASELINES[key]
     split, numeric, categorical = baseline_inputs(spark, tables_dir)
