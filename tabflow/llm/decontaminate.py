@@ -134,12 +134,13 @@ def proximity_matches(index: Index, *, n_terms: int = 4, within: int = 30) -> Da
     words need all of them.  Returns `key`, `item` and `at`, the first such place.
     """
     counts = index.postings.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
-    terms = index.items.select("item", F.explode("phrase").alias("word")).distinct().withColumn("term", F.xxhash64("word"))
-    rank = F.row_number().over(Window.partitionBy("item").orderBy("n", "term"))
+    phrase = F.xxhash64("phrase").alias("phrase")  # an item may have several texts
+    terms = index.items.select("item", phrase, F.explode("phrase").alias("word")).distinct().withColumn("term", F.xxhash64("word"))
+    rank = F.row_number().over(Window.partitionBy("item", "phrase").orderBy("n", "term"))
     rarest = (terms.join(counts, "term", "left").fillna(0, ["n"]).withColumn("rank", rank).filter(F.col("rank") <= n_terms)
-              .withColumn("needed", F.count(F.lit(1)).over(Window.partitionBy("item"))))
-    ahead = Window.partitionBy("key", "item").orderBy("at").rangeBetween(0, within - 1)
-    return (index.postings.join(rarest.select("item", "term", "needed"), "term")
+              .withColumn("needed", F.count(F.lit(1)).over(Window.partitionBy("item", "phrase"))))
+    ahead = Window.partitionBy("key", "item", "phrase").orderBy("at").rangeBetween(0, within - 1)
+    return (index.postings.join(rarest.select("item", "phrase", "term", "needed"), "term")
             .withColumn("near", F.size(F.collect_set("term").over(ahead)))
             .filter(F.col("near") == F.col("needed")).groupBy("key", "item").agg(F.min("at").alias("at")))
 
