@@ -130,15 +130,16 @@ def phrase_matches(docs: DataFrame, index: Index, *, doc_id: str = "doc_id", tex
 def proximity_matches(index: Index, *, n_terms: int = 4, within: int = 30) -> DataFrame:
     """Documents where an item's `n_terms` rarest words stand within `within` words, in any order.
 
-    Finds reworded copies that exact phrases miss.  Items with fewer distinct
-    words need all of them.  Returns `key`, `item` and `at`, the first such place.
+    Finds reworded copies that exact phrases miss.  Only words that the corpus
+    has count; items with fewer distinct words need all of them.  Returns `key`, `item` and `at`, the first such place.
     """
     counts = index.postings.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
     phrase = F.xxhash64("phrase").alias("phrase")  # an item may have several texts
-    terms = index.items.select("item", phrase, F.explode("phrase").alias("word")).distinct().withColumn("term", F.xxhash64("word"))
+    terms = (index.items.select("item", phrase, F.explode(F.array_distinct("phrase")).alias("word"),
+                                F.least(F.lit(n_terms), F.size(F.array_distinct("phrase"))).alias("needed"))
+             .withColumn("term", F.xxhash64("word")))
     rank = F.row_number().over(Window.partitionBy("item", "phrase").orderBy("n", "term"))
-    rarest = (terms.join(counts, "term", "left").fillna(0, ["n"]).withColumn("rank", rank).filter(F.col("rank") <= n_terms)
-              .withColumn("needed", F.count(F.lit(1)).over(Window.partitionBy("item", "phrase"))))
+    rarest = terms.join(counts, "term").withColumn("rank", rank).filter(F.col("rank") <= n_terms)
     ahead = Window.partitionBy("key", "item", "phrase").orderBy("at").rangeBetween(0, within - 1)
     return (index.postings.join(rarest.select("item", "phrase", "term", "needed"), "term")
             .withColumn("near", F.size(F.collect_set("term").over(ahead)))
