@@ -16,8 +16,10 @@ from tabflow import presets
 DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 # A base-10 integer with an optional sign.
 INTEGER_PATTERN = r"^[+-]?\d+$"
+# A time of day: hours and minutes, then optional seconds with a fraction and an optional zone.
+TIME_PATTERN = r"(?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d+)?)?(?: ?(?:Z|UTC|[+-]\d{2}:?\d{2}))?"
 # A calendar date written year first, with an optional time after `T` or a space.
-DATE_PATTERN = r"^(\d{4})(?:-(\d{1,2})(?:-(\d{1,2})(?:[T ].*)?)?)?$"
+DATE_PATTERN = rf"^(\d{{4}})(?:-(\d{{1,2}})(?:-(\d{{1,2}}))?)?(?:[T ]{TIME_PATTERN})?$"
 
 _MAX_DOUBLE = 1.7976931348623157e308
 
@@ -97,39 +99,31 @@ def year_prefix(c) -> Column:
     return F.when(head.rlike(INTEGER_PATTERN), head.try_cast("int"))
 
 
-# One element of a list literal: an integer, a decimal, a quoted string or a
-# keyword constant.  Anything else makes the whole list unreadable.
-_LITERAL_ELEMENT = (
-    r"^([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|'[^']*'|\"[^\"]*\"|None|True|False)$"
-)
+# One element of a list's text with the comma behind it.  A comma inside a quoted element doesn't end it.
+LIST_ELEMENT = r"""(\s*(?:'[^']*'|"[^"]*")\s*|[^,]*),"""
 # Elements kept as integers: plain or quoted integers, and the two booleans.
-_INTEGER_ELEMENT = r"^([+-]?\d+|'[+-]?\d+'|\"[+-]?\d+\"|True|False)$"
+INTEGER_ELEMENT = r"""^([+-]?\d+|'[+-]?\d+'|"[+-]?\d+"|True|False)$"""
 
 
 def parse_int_list(c) -> Column:
     """Parse list text such as `[28, 12]` into `array<bigint>`.
 
-    The trimmed text must be a bracketed, comma-separated list (a trailing
-    comma is allowed), else the result is empty.  Integers, quoted integers
-    and `True`/`False` (as 1/0) are kept in order; decimals, `None` and other
-    strings are skipped.
+    The trimmed text must be a bracketed, comma-separated list without blank
+    elements (a trailing comma is allowed), else the result is empty.
+    Integers, quoted integers and `True`/`False` (as 1/0) are kept in order;
+    all other elements are skipped.
     """
     s = strip(_col(c).cast("string"))
-    is_list = s.rlike(r"(?s)^\[.*\]$")
     inner = F.regexp_replace(F.regexp_extract(s, r"(?s)^\[(.*)\]$", 1), r",\s*$", "")
-    blank = inner.rlike(r"^\s*$")
-    elements = F.transform(F.split(inner, ","), lambda e: strip(e))
-    readable = F.forall(elements, lambda e: e.rlike(_LITERAL_ELEMENT))
-    kept = F.filter(elements, lambda e: e.rlike(_INTEGER_ELEMENT))
+    elements = F.transform(F.regexp_extract_all(F.concat(inner, F.lit(",")), F.lit(LIST_ELEMENT), F.lit(1)), strip)
     values = F.transform(
-        kept,
+        F.filter(elements, lambda e: e.rlike(INTEGER_ELEMENT)),
         lambda e: F.when(e == "True", F.lit(1).cast("bigint"))
         .when(e == "False", F.lit(0).cast("bigint"))
         .otherwise(F.regexp_replace(e, "['\"]", "").try_cast("bigint")),
     )
     values = F.filter(values, lambda v: v.isNotNull())
-    empty = F.array().cast("array<bigint>")
-    return F.when(is_list & ~blank & readable, values).otherwise(empty)
+    return F.when(~F.array_contains(elements, ""), values).otherwise(F.array().cast("array<bigint>"))
 
 
 def normalize_category(c) -> Column:

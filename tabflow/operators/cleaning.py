@@ -99,14 +99,16 @@ def multi_hot(df: DataFrame, list_col: str, elements: Sequence[int], prefix: str
 
 
 def type_catalog(df: DataFrame) -> DataFrame:
-    """The cleaner's typing step in one projection: flags as booleans, numbers
-    as doubles (junk to NULL), the release date split into four parts, the
-    genre list parsed and counted, and the language normalized."""
+    """The cleaner's typing step in one projection: text that spells a missing
+    value to NULL, flags as booleans, numbers as doubles (junk to NULL), the
+    release date split into four parts, the genre list parsed and counted, and
+    the language normalized."""
+    df = df.select([P.null_tokens_to_null(c).alias(c) if t == "string" else F.col(c) for c, t in df.dtypes])
     out = []
     for c in df.columns:
         if c in ("adult", "video"):
             out.append(P.to_boolean(c).alias(c))
-        elif c in ("popularity", "vote_average", "vote_count"):
+        elif c in presets.NUMERIC_TEXT_COLUMNS:
             out.append(P.to_number(c).alias(c))
         elif c == "id":
             out.append(P.to_number(F.col(c)).cast("bigint").alias(c))

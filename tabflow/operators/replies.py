@@ -116,8 +116,7 @@ def match_replies(requests: DataFrame, replies: DataFrame,
     looked = own.join(firsts, (own["id"] == firsts["_nid"]) & (own["_b"] == firsts["_nb"]), "left")
     m = F.coalesce(F.col("_same"), F.col("_next"))
     in_time = F.when(_micros(m["reply_ts"]) <= F.col("_t") + width, m)
-    best = looked.groupBy("msg_id", "id", "sent_ts").agg(F.min(in_time).alias("_m"))
-    return best.select(
+    return looked.select("msg_id", "id", "sent_ts", in_time.alias("_m")).select(
         "msg_id", "id", "sent_ts",
         F.col("_m.reply_msg_id").alias("reply_msg_id"),
         F.col("_m.reply_ts").alias("reply_ts"),

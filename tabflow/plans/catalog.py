@@ -224,8 +224,39 @@ FROM films_raw
 
 
 def clean_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cleaner: typed, filtered, de-duplicated model-ready table with top-20 genre flags."""
-    return cleaning.clean_catalog(films(spark, tables_dir))
+    """The cleaner: typed, filtered, de-duplicated model-ready table with top-20
+    genre flags, written as CSV and read back from there."""
+    cleaned = cleaning.clean_catalog(films(spark, tables_dir))
+    path = csv_sink(cleaned, f"{run_folder(spark, 'clean_catalog')}/films_clean_csv")
+    return csv_scan(spark, path, schema=cleaned.schema)
+
+
+def genre_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Films, ratings and share of hits per genre and release year.
+
+    Exact copies of a row count once, and a film counts in full in each of its
+    genres.  Films without genres or without a readable date have groups of
+    their own.  Ratings outside 0 to 10 count as missing.
+    """
+    rating = P.to_number("vote_average")
+    listed = cleaning.distinct_rows(films(spark, tables_dir)).select(
+        F.explode_outer(F.array_distinct(P.parse_int_list("genre_ids"))).alias("genre_id"),
+        F.year(P.parse_date("release_date")).alias("release_year"),
+        F.when(rating.between(0, 10), rating).alias("rating"))
+    return listed.groupBy("genre_id", "release_year").agg(
+        F.count(F.lit(1)).alias("films"), F.count("rating").alias("rated"), F.avg("rating").alias("mean_rating"),
+        F.avg((F.col("rating") >= presets.HIT_RATING).cast("double")).alias("hit_share"))
+
+
+GENRE_TRENDS_SQL = f"""
+SELECT genre_id, release_year, count(*) AS films, count(rating) AS rated, avg(rating) AS mean_rating,
+       avg(CASE WHEN rating >= 7.0 THEN 1.0 WHEN rating < 7.0 THEN 0.0 END) AS hit_share
+FROM (SELECT unnest(CASE WHEN len(genres) = 0 THEN [NULL]::BIGINT[] ELSE list_distinct(genres) END) AS genre_id,
+             release_year, CASE WHEN r BETWEEN 0 AND 10 THEN r END AS rating
+      FROM (SELECT {S.int_list('genre_ids')} AS genres, CAST(year({_D}) AS INTEGER) AS release_year,
+                   {S.number('vote_average')} AS r FROM (SELECT DISTINCT * FROM films_raw) d) t) g
+GROUP BY genre_id, release_year
+"""
 
 
 def csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:

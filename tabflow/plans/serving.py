@@ -16,7 +16,7 @@ from tabflow.functions import messages as M
 from tabflow.operators import replies as R
 from tabflow.operators import sampling
 from tabflow.plans import sqlparts as S
-from tabflow.plans.catalog import films
+from tabflow.plans.catalog import films, land_parquet
 from tabflow.plans.models import hit_training
 from tabflow.sources import topics
 from tabflow.sources.tables import read_table, run_folder
@@ -99,7 +99,7 @@ FROM pairs WHERE rn = 1
 
 def reply_deadline_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly answered share within the deadline and median latency."""
-    return R.reply_deadline_summary(match_replies(spark, tables_dir))
+    return R.reply_deadline_summary(land_parquet(spark, match_replies(spark, tables_dir), "matched_replies"))
 
 
 REPLY_DEADLINE_SUMMARY_SQL = f"""
@@ -121,9 +121,9 @@ def publish_requests(spark: SparkSession, tables_dir: str, n: int | None = None)
     value = M.encode_json({"id": F.col("request_id"), "popularity": F.col("popularity"),
                            "vote_count": F.col("vote_count"), "release_year": F.col("release_year"),
                            "original_language": F.col("original_language")}, keep_nulls=True)
-    out = req.select("draw", "request_id", value.alias("value"), "source_id", "title", "vote_average")
-    folder = f"{run_folder(spark, 'publish_requests')}/request_topic"
-    topics.publish(out.select("value", "draw"), path=folder)
+    out = land_parquet(spark, req.select("draw", "request_id", value.alias("value"), "source_id", "title", "vote_average"),
+                       "drawn_requests")
+    topics.publish(out, path=f"{run_folder(spark, 'publish_requests')}/request_topic")
     return out
 
 
@@ -224,24 +224,36 @@ def serve_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serving.read_batches(spark, f"{folder}/replies", REPLY_SCHEMA).select("id", "predictions", "value")
 
 
-def stream_resume(spark: SparkSession, tables_dir: str, files: int = 8) -> DataFrame:
-    """Serve part of the request topic, stop, then restart from the checkpoint
-    after the rest of the topic arrives; returns the replies of both runs."""
-    models = _saved_models(spark, tables_dir)
+def stream_resume(spark: SparkSession, tables_dir: str, files: int = 8, stop_after: int = 2) -> DataFrame:
+    """Serve the request topic, stop after some batches with input left, and
+    restart from the checkpoint with the models loaded anew; returns the
+    replies of both runs."""
+    model_dir = hit_training(spark, tables_dir).model_dir
     folder = run_folder(spark, "stream_resume")
-    topic = f"{folder}/request_topic"
-    capture = read_table(spark, tables_dir, "film_requests")
-    cut = capture.agg(F.percentile_approx("topic_offset", 0.5)).first()[0]
-    topics.replay_topic(capture.where(F.col("topic_offset") <= cut), topic, files // 2)
-    for run in ("first", "second"):
-        if run == "second":
-            topics.replay_topic(capture.where(F.col("topic_offset") > cut), topic, files - files // 2)
-        stream = topics.message_stream(spark, topic, max_files_per_trigger=1)
-        q = serving.serve_models(stream, models, f"{folder}/replies", f"{folder}/rejects", f"{folder}/checkpoint")
-        _run_available(q)
+    topic = topics.replay_topic(read_table(spark, tables_dir, "film_requests"), f"{folder}/request_topic", files)
+
+    def serve(available_now: bool):
+        return serving.serve_models(
+            topics.message_stream(spark, topic, max_files_per_trigger=1), load_models(spark, model_dir),
+            f"{folder}/replies", f"{folder}/rejects", f"{folder}/checkpoint", available_now=available_now)
+
+    serving.stop_after(serve(available_now=False), stop_after)
+    _run_available(serve(available_now=True))
     return serving.read_batches(spark, f"{folder}/replies", REPLY_SCHEMA).select("id", "predictions")
 
 
+def publish_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The request stream answered on two topics, replies and rejects, both read back."""
+    folder = run_folder(spark, "publish_replies")
+    places = {name: f"{folder}/{name}" for name in ("replies", "rejects")}
+    _run_available(serving.publish_replies(
+        requests_stream(spark, tables_dir), _saved_models(spark, tables_dir), {"path": places["replies"]},
+        {"path": places["rejects"]}, f"{folder}/checkpoint"))
+    replies, rejects = (spark.read.schema(M.CAPTURE_SCHEMA).parquet(path).select(F.lit(name).alias("topic"), "value")
+                        for name, path in places.items())
+    return replies.unionAll(rejects)
+
+
 def message_round_trip(spark: SparkSession, tables_dir: str, files: int = 4) -> DataFrame:
     """The captured request topic replayed into a topic folder in arrival
     order, read back by a stream and written by the file sink: every message
@@ -263,13 +275,14 @@ def stream_match_replies(spark: SparkSession, tables_dir: str, files: int = 12)
 
     Both captures are replayed file by file in arrival order, so the watermarks
     advance between micro-batches and matches and timeouts are emitted as
-    event time passes.
+    event time passes.  A closing message on both topics settles the last ones.
     """
     folder = run_folder(spark, "stream_match_replies")
     for name in ("film_requests", "film_replies"):
         topics.replay_topic(read_table(spark, tables_dir, name), f"{folder}/{name}", files)
     req = topics.message_stream(spark, f"{folder}/film_requests", max_files_per_trigger=1)
     rep = topics.message_stream(spark, f"{folder}/film_replies", max_files_per_trigger=1)
+    topics.close_topics(spark, f"{folder}/film_requests", f"{folder}/film_replies")
     q = matching.run_matching(req, rep, f"{folder}/matched", f"{folder}/checkpoint")
     _run_available(q)
     return spark.read.parquet(f"{folder}/matched")

@@ -9,7 +9,8 @@ from __future__ import annotations
 from tabflow import presets
 
 DECIMAL_RE = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
-DATE_RE = r"^(\d{4})(?:-(\d{1,2})(?:-(\d{1,2})(?:[T ].*)?)?)?$"
+TIME_RE = r"([01]?\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?( ?(Z|UTC|[+-]\d{2}:?\d{2}))?"
+DATE_RE = rf"^(\d{{4}})(?:-(\d{{1,2}})(?:-(\d{{1,2}}))?)?([T ]{TIME_RE})?$"
 
 
 def strip(x: str) -> str:
@@ -46,22 +47,19 @@ def year_prefix(x: str) -> str:
     return rf"(CASE WHEN regexp_full_match({head}, '[+-]?\d+') THEN TRY_CAST({head} AS INTEGER) END)"
 
 
-_LITERAL = r"""([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|'[^']*'|"[^"]*"|None|True|False)"""
+_ELEMENT = r"""(\s*(?:'[^']*'|"[^"]*")\s*|[^,]*),"""
 _INTEGER = r"""([+-]?\d+|'[+-]?\d+'|"[+-]?\d+"|True|False)"""
 
 
 def int_list(x: str) -> str:
     s = strip(x)
     inner = rf"regexp_replace(regexp_extract({s}, '(?s)^\[(.*)\]$', 1), ',\s*$', '')"
-    elems = f"list_transform(string_split({inner}, ','), lambda e: {strip('e')})"
-    lit = _LITERAL.replace("'", "''")
-    integer = _INTEGER.replace("'", "''")
-    readable = f"(len(list_filter({elems}, lambda e: NOT regexp_full_match(e, '{lit}'))) = 0)"
+    element, integer = _ELEMENT.replace("'", "''"), _INTEGER.replace("'", "''")
+    elems = f"list_transform(regexp_extract_all({inner} || ',', '{element}', 1), lambda e: {strip('e')})"
     kept = f"list_filter({elems}, lambda e: regexp_full_match(e, '{integer}'))"
     values = (f"list_filter(list_transform({kept}, lambda e: CASE e WHEN 'True' THEN 1::BIGINT WHEN 'False' "
               f"THEN 0::BIGINT ELSE TRY_CAST(regexp_replace(e, '[''\"]', '', 'g') AS BIGINT) END), lambda v: v IS NOT NULL)")
-    return (rf"(CASE WHEN regexp_full_match({s}, '(?s)\[.*\]') AND NOT regexp_full_match({inner}, '\s*') "
-            f"AND {readable} THEN {values} ELSE []::BIGINT[] END)")
+    return f"(CASE WHEN NOT list_contains({elems}, '') THEN {values} ELSE []::BIGINT[] END)"
 
 
 def category(x: str) -> str:

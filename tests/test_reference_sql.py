@@ -11,7 +11,7 @@ CASES = [
     (catalog, n) for n in (
         "to_boolean", "to_number", "parse_money", "date_parts", "year_prefix", "parse_int_list",
         "normalize_category", "profit_roi", "clamp_positive", "catalog_filter", "threshold_label",
-        "distinct_rows", "duplicate_count", "catalog_preview", "genre_frequency", "build_requests",
+        "distinct_rows", "duplicate_count", "catalog_preview", "genre_frequency", "genre_trends", "build_requests",
         "csv_round_trip", "normalize_names", "select_existing", "drop_column_groups", "drop_missing",
         "list_length", "default_category", "csv_scan_text", "parquet_sink", "log_features", "range_filter")
 ] + [
