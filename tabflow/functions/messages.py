@@ -23,8 +23,6 @@ REQUEST_FIELDS = (
     ("release_year", "int"),
     ("original_language", "string"),
 )
-_TYPES = {"string": T.StringType(), "double": T.DoubleType(), "int": T.IntegerType()}
-REQUEST_SCHEMA = T.StructType([T.StructField(n, _TYPES[t]) for n, t in REQUEST_FIELDS])
 
 PREDICTION_TYPE = "struct<model:string,prediction:int,score:double>"
 REPLY_SCHEMA = f"id string, predictions array<{PREDICTION_TYPE}>"
@@ -38,23 +36,11 @@ CAPTURE_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 
-_INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_json(value) -> Column:
-    """The message text as a VARIANT; NULL when it is not valid JSON."""
-    return F.try_parse_json(_col(value).cast("string"))
-
-
-def json_kind(v: Column, path: str = "$") -> Column:
-    """JSON type name of a value inside a VARIANT (`OBJECT<…>`, `STRING`, `BIGINT`…)."""
-    return F.schema_of_variant(F.variant_get(v, path, "variant"))
-
-
 def is_json_object(value) -> Column:
     """Whether the text is one JSON object and nothing else (repeated keys allowed).
 
