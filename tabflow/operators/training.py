@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
 from tabflow import presets
-from tabflow.operators.features import fit_trainer_preprocessing, model_inputs
+from tabflow.operators.features import model_inputs
 
 
 def safe_name(name: str) -> str:
@@ -52,24 +52,6 @@ def model_dir_name(name: str, prefix: str = presets.MODEL_PREFIX) -> str:
     return f"{prefix}{safe_name(name)}"
 
 
-def fit_models(train: DataFrame, model_dir: str, estimators: Sequence[tuple[str, object]],
-               numeric: Sequence[str] = presets.TRAINER_NUMERIC_FEATURES,
-               categorical: Sequence[str] = presets.TRAINER_CATEGORICAL_FEATURES) -> list[tuple[str, str, PipelineModel]]:
-    """Fit shared preprocessing and every estimator on `train`; save each as
-    `<model_dir>/<prefix><slug>`, overwriting.  Returns (name, path, model)."""
-    train = model_inputs(train, numeric, categorical)
-    pre = fit_trainer_preprocessing(train, numeric, categorical)
-    vectors = training_vectors(pre.transform(train).select("features", "label"))
-    fitted = fit_concurrently(vectors, estimators)
-    out = []
-    for name, _ in estimators:
-        model = PipelineModel(stages=list(pre.stages) + [fitted[name]])
-        path = f"{model_dir.rstrip('/')}/{model_dir_name(name)}"
-        model.write().overwrite().save(path)
-        out.append((name, path, model))
-    return out
-
-
 def fit_concurrently(vectors: DataFrame, estimators: Sequence[tuple[str, object]]) -> dict:
     """Fit every estimator on the same vectors, each from its own thread.
 

@@ -367,7 +367,7 @@ CSV_SCAN_TEXT_SQL = "SELECT " + ", ".join(
 
 
 def parquet_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land the catalogue as Parquet, overwriting, and read it back unchanged."""
+    """Land the catalogue as Parquet and read it back unchanged."""
     return land_parquet(spark, films(spark, tables_dir), "parquet_sink")
 
 

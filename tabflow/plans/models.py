@@ -106,7 +106,7 @@ class HitTraining:
             fitted = fitted_all[name]
             model = PipelineModel(stages=list(self.preprocessing.stages) + [fitted])
             path = f"{self.model_dir}/{training.model_dir_name(name)}"
-            model.write().overwrite().save(path)
+            model.save(path)
             self.models[name] = (path, model)
 
 
