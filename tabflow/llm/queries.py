@@ -38,7 +38,7 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def boilerplate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without the lines that at least ten sources carry."""
+    """Every document without the lines that at least ten sources carry in at least ten texts."""
     docs = read_table(spark, tables_dir, "documents")
     cleaned = line_dedup.remove_widespread_lines(docs, length="n_chars", n_removed="n_lines_removed")
     return cleaned.select("doc_id", "source", "n_lines_removed", "n_chars", "text")

@@ -131,20 +131,30 @@ def test_contamination(spark, docs, empty):
 
 def test_widespread_lines(docs, empty):
     got = line_dedup.remove_widespread_lines(docs, min_sites=5).collect()
-    sites = defaultdict(set)
+    strip = lambda line: line.strip(" \t\n\x0b\f\r")
+    sites, texts = defaultdict(set), defaultdict(set)
     for row in made_up_docs():
         for line in (row[1] or "").split("\n"):
-            sites[line.strip(" \t\n\x0b\f\r")].add(row[2])
+            sites[strip(line)].add(row[2])
+            texts[strip(line)].add(row[1])
     expected = Counter()
     for row in made_up_docs():
         lines = [] if row[1] is None else row[1].split("\n")
-        kept = [x for x in lines if not x.strip() or len(sites[x.strip(" \t\n\x0b\f\r")]) < 5]
-        lost = sum(map(len, lines)) - sum(map(len, kept))
-        expected[row[0], row[1] if row[1] is None or lost > 0.5 * len(row[1]) else "\n".join(kept)] += 1
+        kept = [x for x in lines if not strip(x) or min(len(sites[strip(x)]), len(texts[strip(x)])) < 5]
+        expected[row[0], "\n".join(kept) if any(map(strip, kept)) else row[1]] += 1
     assert Counter((r.doc_id, r.text) for r in got) == expected
     assert line_dedup.remove_widespread_lines(empty).count() == 0
 
 
+def test_short_pages_lose_boilerplate_and_copied_pages_stay(spark):
+    notice, article = "all rights reserved by the owners of this site", "first line\nsecond line\nthird line"
+    pages = [(k, f"page {k}\n{notice}", f"site{k}") for k in range(12)]
+    copies = [(20 + k, article, f"site{k}") for k in range(12)] + [(40, article + " edited", "site1"), (41, notice, "site2")]
+    df = spark.createDataFrame(pages + copies, "doc_id long, text string, source string")
+    got = {r.doc_id: (r.text, r.n) for r in line_dedup.remove_widespread_lines(df, n_removed="n").collect()}
+    assert got == {k: (f"page {k}", 1) for k in range(12)} | {k: (text, 0) for k, text, _ in copies}
+
+
 def test_budgets_flow_to_siblings_first(spark, docs, empty):
     leaves = spark.createDataFrame([("a/x", ["a", "x"], 10), ("a/y", ["a", "y"], 1000), ("b/z", ["b", "z"], 1000)],
                                    "path string, names array<string>, tokens long")
