@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabflow.llm.common import free_name, landed
+from tabflow.llm.common import free_name, landed, row_key
 from tabflow.llm.components import connected_components
 
 SHINGLE_WORDS = 4
@@ -139,6 +139,13 @@ def near_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE)
                         F.greatest("a.fingerprint", "b.fingerprint").alias("b")).distinct()
 
 
+def _rooted(first: DataFrame, max_distance: int) -> DataFrame:
+    """`first`, which has one row per fingerprint, with `root`: one fingerprint of those that links reach."""
+    links = landed(near_fingerprints(first.select("fingerprint"), max_distance), "near-fingerprints")
+    rooted = first.join(connected_components(links).toDF("fingerprint", "root"), "fingerprint", "left")
+    return landed(rooted.withColumn("root", F.coalesce("root", "fingerprint")), "rooted-fingerprints")
+
+
 def near_duplicate_groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
                           shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """One row per document: doc_id, fingerprint and component_id, the smallest id that links of near fingerprints reach.
@@ -147,9 +154,7 @@ def near_duplicate_groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str
     """
     own = landed(docs.select(F.col(doc_id).alias("doc_id"), fingerprint(F.col(text), shingle_words).alias("fingerprint")), "fingerprints")
     first = landed(own.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    links = landed(near_fingerprints(first.select("fingerprint"), max_distance), "near-fingerprints")
-    rooted = first.join(connected_components(links).toDF("fingerprint", "root"), "fingerprint", "left")
-    rooted = landed(rooted.withColumn("root", F.coalesce("root", "fingerprint")), "rooted-fingerprints")
+    rooted = _rooted(first, max_distance)
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     labels = rooted.join(smallest, "root").select("fingerprint", "component_id")
     return own.join(landed(labels, "component-labels"), "fingerprint").select("doc_id", "fingerprint", "component_id")
@@ -159,13 +164,17 @@ def drop_near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str =
                          shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id.
 
-    All columns stay.  Of repeated rows with that id one stays; documents with
-    a NULL id stay only if their group has no other, and then one of them.
+    All columns stay.  A NULL id comes after all others, and of different texts
+    with the same id the one with the smallest hash stays.  Groups are told
+    apart by their texts alone, so rows with NULL or repeated ids are lost only
+    to near duplicates of their own.
     """
-    groups = near_duplicate_groups(docs, doc_id=doc_id, text=text, shingle_words=shingle_words, max_distance=max_distance)
-    n, = free_name(docs, "n")
-    kept = landed(groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id")
-                  .agg(F.count(F.lit(1)).alias(n)).withColumnRenamed("doc_id", "kept_id"), "kept-documents")
-    chosen = docs.join(kept.hint("merge"), docs[doc_id].eqNullSafe(kept["kept_id"]))
-    once = chosen.filter(F.col(n) == 1).select(*docs.columns)
-    return once.unionAll(chosen.filter(F.col(n) > 1).select(*docs.columns).dropDuplicates([doc_id]))
+    own = landed(docs.select(row_key(doc_id, text).alias("key"), fingerprint(F.col(text), shingle_words).alias("fingerprint")), "fingerprints")
+    by_id = F.struct(F.col("key")["id"].isNull().alias("no_id"), F.col("key").alias("key"))
+    first = landed(own.groupBy("fingerprint").agg(F.min(by_id).alias("first")), "distinct-fingerprints")
+    chosen = landed(_rooted(first, max_distance).groupBy("root").agg(F.min("first")["key"].alias("key")).select("key"), "chosen-documents")
+    key, n = free_name(docs, "key", "n")
+    kept = landed(own.join(chosen, "key", "left_semi").groupBy("key").agg(F.count(F.lit(1)).alias(n)).withColumnRenamed("key", key), "kept-documents")
+    found = docs.withColumn(key, row_key(doc_id, text)).join(kept.hint("merge"), key)
+    once = found.filter(F.col(n) == 1).select(*docs.columns)
+    return once.unionAll(found.filter(F.col(n) > 1).dropDuplicates([key]).select(*docs.columns))

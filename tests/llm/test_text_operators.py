@@ -90,6 +90,16 @@ def test_near_duplicate_groups(docs, empty):
     assert simhash.drop_near_duplicates(empty).count() == 0
 
 
+def test_one_document_stays_of_each_group_whatever_the_ids(spark):
+    texts = ["the river runs past the old stone mill", "seven clouds drift over a quiet green valley",
+             "bread and salt were on the long table", "a lamp burned in the window all night"]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (5, texts[2]), (5, texts[3]), (5, texts[3]), (6, texts[3])]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(None, texts[0]), (None, texts[1]), (5, texts[2]), (5, texts[3])])
+    alone = spark.createDataFrame([(None, texts[0]), (1, texts[1]), (None, texts[1])], "doc_id long, text string")
+    assert Counter(map(tuple, simhash.drop_near_duplicates(alone).collect())) == Counter([(None, texts[0]), (1, texts[1])])
+
+
 def test_all_fingerprints_within_four_bits_are_found(spark):
     rng = random.Random(3)
     centres = [rng.getrandbits(64) for _ in range(60)]
