@@ -19,7 +19,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     """Drop the documents that the corpus policy's quality rules reject."""
     ledger, = free_name(docs, "ledger")
     return (quality_rules.rule_ledger(docs, into=ledger)
-            .filter(quality_rules.passes(F.col(ledger), "corpus-1")).drop(ledger))
+            .filter(quality_rules.passes(F.col(ledger), "corpus-2")).drop(ledger))
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -21,6 +21,22 @@ from tabflow.llm.common import WHITE_SPACE, free_name, word_list
 #: Words in a window whose repetition counts; a power of two.
 REPEAT_WINDOW = 8
 SYMBOLS = "[#*$%&|<>]"
+#: Common words that dictionaries mark as insults or as abusive, with their usual forms, in English, German, French and
+#: Spanish.  Words that are harmless in another of these languages are left out, such as the French `con`.
+INSULTS = """
+    arsehole asshole assholes bastard bastards bitch bitches coward cowards cretin cretins creep creeps degenerate dimwit
+    disgusting dumb dumbass fool fools freak freaks idiot idiotic idiots imbecile imbeciles jerk jerks liar loser losers
+    lowlife moron moronic morons motherfucker nitwit pathetic scum scumbag shithead stupid twat useless vermin wanker worthless
+    abschaum arschloch arschlöcher blödmann depp deppen drecksack dummkopf dummköpfe ekelhaft erbärmlich hurensohn idioten
+    mistkerl missgeburt schlampe schwachkopf schweinehund trottel vollidiot vollpfosten wertlos wichser widerling
+    abruti abrutis connard connards connasse crétin crétins débile débiles dégoûtant enculé enfoiré idiote idiotes imbécile
+    imbéciles lamentable minable minables pathétique pétasse pouffiasse salaud salauds salope stupide stupides
+    asqueroso asquerosa cabrón cabrones capullo despreciable escoria estúpida estúpidas estúpido estúpidos gilipollas idiotas
+    idiota imbécil imbéciles inútil malnacido patético patética pendejo pendejos zorra
+""".split()
+#: Words that are insults only in the company of others: texts about a circus or about refuse have them too.
+INSULTS_IN_COMPANY = "clown clowns garbage pig pigs trash abfall schwein schweine ordure ordures basura cerdo cerdos payaso payasos".split()
+INSULT = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(INSULTS + INSULTS_IN_COMPANY)})(?![\p{{L}}\p{{N}}])"
 
 
 class Rule(NamedTuple):
@@ -38,12 +54,14 @@ RULES = (
     Rule("repeated_lines", lambda m: (m["n_lines"] >= 4) & (2 * m["n_dup_lines"] > m["n_lines"])),
     Rule("word_length", lambda m: (m["word_chars"] < 2 * m["n_words"]) | (m["word_chars"] > 25 * m["n_words"])),
     Rule("shouting", lambda m: 2 * m["n_exclamations"] > m["n_words"]),
+    Rule("insults", lambda m: (m["n_insults"] >= 2) & (200 * m["n_insults"] >= m["n_words"])),
 )
 
 #: Policies by version: the rules that reject a document.
 POLICIES = {
     "base-1": ("few_words", "repeated_passages"),
     "corpus-1": ("few_words", "repeated_passages", "symbols", "repeated_lines", "word_length", "shouting"),
+    "corpus-2": ("few_words", "repeated_passages", "symbols", "repeated_lines", "word_length", "shouting", "insults"),
 }
 
 
@@ -57,7 +75,7 @@ def rule_ledger(docs: DataFrame, text: str = "text", into: str = "ledger") -> Da
     """
     if into.lower() in {c.lower() for c in docs.columns}:
         raise ValueError(f"column {into} exists already")
-    body, words, hashes, ordered = free_name(docs, "body", "words", "hashes", "ordered")
+    body, words, hashes, ordered, insults = free_name(docs, "body", "words", "hashes", "ordered", "insults")
     has_repeats = F.size(F.array_distinct(hashes)) < F.size(hashes)
     lines = F.filter(F.split(F.col(body), "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != "")
     split = docs.withColumn(body, F.coalesce(F.col(text), F.lit(""))).withColumn(words, word_list(F.col(body)))
@@ -65,11 +83,14 @@ def rule_ledger(docs: DataFrame, text: str = "text", into: str = "ledger") -> Da
         _with_window_hashes(split, words, hashes)
         .withColumn(ordered, F.when(has_repeats, F.sort_array(
             F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))))
+        .withColumn(insults, F.regexp_extract_all(F.lower(body), F.lit(INSULT), F.lit(0)))
         .withColumn(into, F.struct(
             F.size(words).cast("long").alias("n_words"),
             F.char_length(F.array_join(words, "")).cast("long").alias("word_chars"),
             F.regexp_count(body, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
             F.regexp_count(body, F.lit("!")).cast("long").alias("n_exclamations"),
+            F.when(F.size(F.array_except(insults, F.array(*map(F.lit, INSULTS_IN_COMPANY)))) > 0, F.size(insults))
+            .otherwise(F.lit(0)).cast("long").alias("n_insults"),
             F.size(lines).cast("long").alias("n_lines"),
             (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
             F.coalesce(_repeated_words(ordered), F.lit(0)).cast("long").alias("n_repeat_words"))))

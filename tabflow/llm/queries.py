@@ -25,7 +25,7 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "ledger.n_words", "ledger.word_chars", "ledger.n_symbols", "ledger.n_dup_lines",
         "ledger.n_repeat_words",
         (~rules.passes(F.col("ledger"), "base-1")).alias("base_failed"),
-        rules.passes(F.col("ledger"), "corpus-1").alias("kept"),
+        rules.passes(F.col("ledger"), "corpus-2").alias("kept"),
         F.col("ledger.failed").alias("failed_rules"))
 
 

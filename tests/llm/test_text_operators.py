@@ -52,6 +52,19 @@ def test_quality_measurements(docs, empty):
     assert table["few_words"][0] == sum(r.n_words < 20 for r in got)
 
 
+def test_insulting_texts_are_rejected(spark):
+    # The abusive texts are made up for the test.
+    words = lambda n: " ".join(f"word{k}" for k in range(n))
+    texts = {f"you pathetic Idiot, {words(99)}": False, f"du Trottel! Arschlöcher {words(99)}": False,
+             f"such a clown, what a loser {words(99)}": False, f"the clown and the other clown {words(99)}": True,
+             f"he called it stupid once {words(99)}": True, f"idiotically foolish {words(99)}": True,
+             f"stupid and pathetic {words(500)}": True}
+    ledger = quality_rules.rule_ledger(spark.createDataFrame([(t,) for t in texts], "text string"))
+    got = ledger.select("text", quality_rules.passes(F.col("ledger"), "corpus-1").alias("before"),
+                        quality_rules.passes(F.col("ledger"), "corpus-2").alias("now")).collect()
+    assert all(r.before for r in got) and {r.text: r.now for r in got} == texts
+
+
 def test_repeated_strings(docs, empty):
     length = 120
     got = Counter((r.doc_id, bytes(r.kept), r.n_spans) for r in suffix_dedup.remove_repeats(docs, length=length).collect())
