@@ -12,9 +12,9 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabflow.llm import decontaminate, html_text, line_dedup, mixing, pseudonyms, quality_classifier, simhash, suffix_dedup, warc
+from tabflow.llm import decontaminate, html_text, line_dedup, mixing, pseudonyms, quality_classifier, simhash, suffix_dedup, toxicity, vector_codes, warc
 from tabflow.llm import quality_rules as rules
-from tabflow.llm.common import landed
+from tabflow.llm.common import landed, sent_if_small
 from tabflow.sources.tables import read_table, run_folder
 
 
@@ -116,3 +116,24 @@ def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return docs.select("doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("kept")).alias("n_removed"),
                        "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_codebook_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A code of four bytes for every embedding, with its error and that of all embeddings with its label."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding", "label")
+    coded, books = vector_codes.encode(vectors)
+    digest = hashlib.sha256(",".join(map(str, books.reshape(-1).tolist())).encode()).hexdigest()
+    per_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digits = F.transform("codes", lambda code: F.lower(F.lpad(F.hex(code), 2, "0")))
+    return coded.join(sent_if_small(per_label), F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.array_join(digits, "").alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability that a document is toxic, learnt from three quarters of the labelled ones."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text").withColumn(
+        "held_out", F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 4 == 2)
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
+    model = toxicity.fit(docs.filter("NOT held_out").join(labels, "doc_id"), "toxic")
+    scored = toxicity.score(docs, model)
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
