@@ -115,8 +115,10 @@ def _cuts(sized: DataFrame, leaves: DataFrame, n_levels: int, weights: Mapping[s
     """
     bits = max(1, math.ceil(math.log2(max(2, n_docs / DOCS_PER_RANGE))))
     plan = landed(leaf_budgets(leaves, n_levels, weights, budget, max_epochs).join(leaves, "path").select(
-        "path", F.floor(F.col("budget") / F.col("tokens") + 1e-9).cast("int").alias("full"),
-        (F.col("budget") % F.col("tokens")).alias("rest")), "leaf-plan")
+        "path", "tokens", "budget", F.least(F.lit(max_epochs), F.floor(F.col("budget") / F.col("tokens") + 1e-9)).cast("int").alias("full"))
+        # A budget that rounds up to whole passes leaves nothing over.
+        .withColumn("rest", F.when(F.col("full") < max_epochs, F.greatest(F.lit(0.0), F.col("budget") - F.col("full") * F.col("tokens"))).otherwise(0.0))
+        .drop("tokens", "budget"), "leaf-plan")
     placed = sized.join(plan, "path").withColumn("place", _order(F.col("doc"), F.col("full"), seed))
     placed = placed.withColumn("range", F.shiftright("place", 64 - bits))
     before = Window.partitionBy("path").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from tabflow.llm.common import free_name
 
 ROUNDS = 8
+#: Letters that are moved as one number; longer names are moved part by part.
+BLOCK = 64
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1), dt.date(2099, 12, 31)
 
 #: Stretches that may hold a number; only they are searched closely.
@@ -34,7 +36,7 @@ _KINDS = re.compile(
     r"|(?P<card>\d{4}(?P<_gap>[ -])\d{4}(?P=_gap)\d{4}(?P=_gap)\d{4}|\d{13,19})"
     r")(?!\w|\.\d)")
 _TOKEN = re.compile(r"(?<![0-9A-Za-z])(?P<token>[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![0-9A-Za-z])")
-_EMAIL = re.compile(r"(?P<email>[\w.+-]+)@(?=[\w-]+\.[\w.-]*\w)")
+_EMAIL = re.compile(r"(?<![\w.+-])(?P<email>[\w.+-]++)@(?=[\w-]+\.[\w.-]*\w)")
 
 
 class Feistel:
@@ -117,7 +119,20 @@ def _digits(value: str, move: Feistel, kind: str) -> str:
 
 
 def _letters(value: str, move: Feistel, kind: str) -> str:
-    """ASCII letters within their case, and digits; other characters stay."""
+    """ASCII letters within their case, and digits; other characters stay.
+
+    Each block of a long value is moved in a way that depends on all letters before it.
+    """
+    out, before = [], b""
+    for at in range(0, len(value), BLOCK):
+        old = value[at:at + BLOCK]
+        new = _moved_letters(old, move, kind + before.hex())
+        before = blake2b(before + (new if move.back else old).encode("utf-8", "surrogatepass"), digest_size=16).digest()
+        out.append(new)
+    return "".join(out)
+
+
+def _moved_letters(value: str, move: Feistel, kind: str) -> str:
     bases = [("a", 26) if "a" <= c <= "z" else ("A", 26) if "A" <= c <= "Z" else ("0", 10) if "0" <= c <= "9" else (c, 1)
              for c in value]
     number, size = 0, 1

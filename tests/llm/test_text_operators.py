@@ -189,6 +189,42 @@ def test_budgets_flow_to_siblings_first(spark, docs, empty):
     assert mixing.mix(empty, [F.col("source")], {}).count() == 0
 
 
+@pytest.mark.parametrize("budget_share", [0.3, 1.0, 3.7, 9.0])
+def test_mixture_equals_filling_each_source_document_by_document(spark, budget_share):
+    rng = random.Random(3)
+    rows = [(k, " ".join(["w"] * rng.randint(1, 40)), f"s{min(k % 7, 3)}") for k in range(150)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    weights = {"s0": 5.0, "s1": 0.2}
+    tokens = Counter()
+    for _, text, source in rows:
+        tokens[source] += len(text.split())
+    leaves = spark.createDataFrame([(s, [s], n) for s, n in tokens.items()], "path string, names array<string>, tokens long")
+    budgets = {r.path: r.budget for r in mixing.leaf_budgets(leaves, 1, weights, budget_share * sum(tokens.values())).collect()}
+    expected = {}
+    for source, budget in budgets.items():
+        full = min(mixing.MAX_EPOCHS, int(budget / tokens[source] + 1e-9))
+        order = (df.filter(F.col("source") == source)
+                 .withColumn("place", mixing._order(F.xxhash64(mixing.row_key("doc_id", "text")), F.lit(full), mixing.SEED)).orderBy("place").collect())
+        left, fits = budget - full * tokens[source], full < mixing.MAX_EPOCHS
+        for r in order:
+            left -= len(r.text.split())
+            fits = fits and left >= 0
+            expected[r.doc_id] = full + fits
+    got = {r.doc_id: r.copies for r in mixing.mix(df, [F.col("source")], weights, budget_share=budget_share).collect()}
+    assert got == {d: n for d, n in expected.items() if n}
+    assert max(got.values()) <= mixing.MAX_EPOCHS
+
+
+def test_long_names_get_pseudonyms_fast(spark):
+    # The addresses are made up for the test.
+    texts = ["x" * 10_000 + "@example.org", "Ab9" * 50 + "@example.org", "Ab9" * 50 + "c@example.org", "w" * 200_000 + " a@ b"]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    new = pseudonyms.pseudonymize(df, b"k" * 32)
+    rows = [r.text for r in new.collect()]
+    assert all(a != b and len(a) == len(b) and b.endswith("@example.org") for a, b in zip(texts[:3], rows)) and rows[3] == texts[3]
+    assert [r.text for r in pseudonyms.pseudonymize(new, b"k" * 32, back=True).collect()] == texts
+
+
 def test_pseudonyms_keep_format_link_values_and_turn_back(spark, docs):
     # The numbers, address and token are made up for the test.
     texts = ["card 4111 1111 1111 1111, again 4111111111111111", "call +1 (743) 555-3824 from 10.20.30.40.", "on 2024-02-29 or 31/12/1999",
