@@ -52,7 +52,7 @@ def test_a_table_stored_as_a_folder_streams_like_a_file(spark, sf0001, tmp_path)
 
 def test_a_changed_table_has_another_version(spark, sf0001, tmp_path):
     path = tmp_path / "films_raw.parquet"
-    shutil.copy(f"{sf0001}/films_raw.parquet", path)
+    shutil.copyfile(f"{sf0001}/films_raw.parquet", path)
     before = table_version(spark, str(tmp_path), "films_raw")
     assert before == table_version(spark, str(tmp_path), "films_raw")
     spark.read.parquet(str(path)).limit(5).toPandas().to_parquet(path)
