@@ -1,32 +1,25 @@
 """Feature preparation fitted on training rows and reused when scoring.
 
-Two recipes:
-
-* the trainer's: mean imputation, frequency-ordered string indexing with an
-  extra index for NULL and unseen values, one-hot with that index dropped,
-  and vector assembly -- all MLlib stages, saved with each model;
-* the baseline's: exact median and mode filling and a one-hot encoding that
-  pools rare categories into one shared slot, fitted with Spark aggregates.
+The trainer's recipe is mean imputation, frequency-ordered string indexing
+with an extra index for NULL and unseen values, one-hot with that index
+dropped, and vector assembly: all MLlib stages, saved with each model.  Exact
+median and mode filling serve the baseline (see `baseline`).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabflow import presets
 from tabflow.operators.quantiles import exact_quantiles
 
-# Above this many rare values a pooled vocabulary is joined, not broadcast.
-BROADCAST_VOCABULARY_ROWS = 100_000
-
-
 #: Stands for the empty category in fitted stages, whose slots need a name; it sorts first, as the empty one does.
 EMPTY_CATEGORY = "\u0000"
 
@@ -181,101 +174,3 @@ def fit_mode(df: DataFrame, cols: Sequence[str], missing: dict[str, Column] | No
     values = {c: None for c in cols}
     values.update({r["column"]: r["m"]["value"] for r in best.collect()})
     return FillModel(values)
-
-
-@dataclass
-class PooledOneHotModel:
-    """One-hot slots for frequent values (ascending code-point order) and one
-    shared last slot for values seen fewer than `min_frequency` times.  Values
-    never seen in fitting are all zeros."""
-    column: str
-    frequent: list
-    has_pooled: bool
-    rare: DataFrame | None = field(default=None, repr=False)
-    rare_count: int = 0
-
-    @property
-    def width(self) -> int:
-        return len(self.frequent) + (1 if self.has_pooled else 0)
-
-    def slot(self, df: DataFrame, out: str = "_slot") -> DataFrame:
-        """Add `out`: the slot of each row's value, NULL when unseen."""
-        c = F.col(self.column).cast("string")
-        if self.frequent:
-            slots = F.create_map(*[x for i, v in enumerate(self.frequent) for x in (F.lit(v), F.lit(i))])
-            df = df.withColumn(out, slots[c])
-        else:
-            df = df.withColumn(out, F.lit(None).cast("int"))
-        if self.has_pooled and self.rare is not None:
-            rare = self.rare.select(F.col("value").alias("_rare_value")).withColumn("_is_rare", F.lit(True))
-            if self.rare_count <= BROADCAST_VOCABULARY_ROWS:
-                rare = F.broadcast(rare)
-            df = (df.join(rare, c == F.col("_rare_value"), "left")
-                  .withColumn(out, F.coalesce(F.col(out), F.when(F.col("_is_rare"), F.lit(len(self.frequent)))))
-                  .drop("_rare_value", "_is_rare"))
-        return df
-
-    def encode(self, slot: Column) -> Column:
-        """The one-hot array for a slot column."""
-        if self.width == 0:
-            return F.array().cast("array<double>")
-        return F.transform(F.sequence(F.lit(0), F.lit(self.width - 1)),
-                           lambda i: F.when(i == slot, F.lit(1.0)).otherwise(F.lit(0.0)))
-
-
-def fit_pooled_one_hot(df: DataFrame, col: str, min_frequency: int = presets.POOLED_MIN_FREQUENCY) -> PooledOneHotModel:
-    """Count values once; frequent ones become the slot list, rare ones stay a
-    DataFrame (they can be as many as the rows, so they are not collected)."""
-    counts = df.where(F.col(col).isNotNull()).groupBy(F.col(col).cast("string").alias("value")) \
-        .agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
-    frequent = [r["value"] for r in counts.where(F.col("n") >= min_frequency).orderBy("value").collect()]
-    rare = counts.where(F.col("n") < min_frequency).select("value")
-    rare_count = rare.count()
-    return PooledOneHotModel(col, frequent, rare_count > 0, rare if rare_count else None, rare_count)
-
-
-def pooled_vocabulary(df: DataFrame, col: str, min_frequency: int = presets.POOLED_MIN_FREQUENCY) -> DataFrame:
-    """Per distinct value: count, slot, pooled flag and vector width."""
-    model = fit_pooled_one_hot(df, col, min_frequency)
-    counts = df.where(F.col(col).isNotNull()).groupBy(F.col(col).cast("string").alias(col)) \
-        .agg(F.count(F.lit(1)).alias("n"))
-    slotted = model.slot(counts, "slot")
-    return slotted.select(col, "n", F.col("slot").cast("int").alias("slot"),
-                          (F.col("n") < min_frequency).alias("pooled"),
-                          F.lit(model.width).alias("width"))
-
-
-@dataclass
-class BaselinePreprocessing:
-    """Median filling for numeric features, mode filling and pooled one-hot for
-    categorical ones, assembled into one `features` vector."""
-    numeric: list
-    categorical: list
-    medians: FillModel
-    modes: FillModel
-    encoders: list
-
-    def transform(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        x = self.medians.transform(df)
-        x = self.modes.transform(x)
-        parts = [F.array(*[F.col(c).cast("double") for c in self.numeric])] if self.numeric else []
-        for i, enc in enumerate(self.encoders):
-            x = enc.slot(x, f"_s{i}")
-            parts.append(enc.encode(F.col(f"_s{i}")))
-        if not parts:
-            raise ValueError("no features to assemble")
-        vec = F.concat(*parts) if len(parts) > 1 else parts[0]
-        return x.select(*keep, array_to_vector(vec).alias("features"))
-
-
-def fit_baseline_preprocessing(train: DataFrame, numeric: Sequence[str], categorical: Sequence[str],
-                               min_frequency: int = presets.POOLED_MIN_FREQUENCY) -> BaselinePreprocessing:
-    numeric = list(numeric)
-    categorical = list(categorical)
-    medians = fit_median(train, numeric)
-    # A numeric feature missing in every training row has nothing to fill with.
-    numeric = [c for c in numeric if medians.values.get(c) is not None]
-    modes = fit_mode(train, categorical)
-    filled = modes.transform(train)
-    encoders = [fit_pooled_one_hot(filled, c, min_frequency) for c in categorical]
-    return BaselinePreprocessing(numeric, categorical, medians, modes, encoders)

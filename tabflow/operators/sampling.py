@@ -30,10 +30,14 @@ def unit_interval(h: Column) -> Column:
 
 
 def random_split(df: DataFrame, weights: Sequence[float] = (0.8, 0.2), seed: int = 42,
-                 names: Sequence[str] = ("train", "test"), out: str = "split") -> DataFrame:
-    """Add `out` naming each row's part; parts have shares close to `weights`."""
+                 names: Sequence[str] = ("train", "test"), out: str = "split",
+                 cols: Sequence[str] | None = None) -> DataFrame:
+    """Add `out` naming each row's part; parts have shares close to `weights`.
+
+    Only `cols` decide on a row's part, if given.
+    """
     total = float(sum(weights))
-    u = unit_interval(row_hash(df, seed))
+    u = unit_interval(row_hash(df, seed, cols))
     edges, acc = [], 0.0
     for w in weights[:-1]:
         acc += w / total
@@ -44,6 +48,15 @@ def random_split(df: DataFrame, weights: Sequence[float] = (0.8, 0.2), seed: int
     return df.withColumn(out, expr)
 
 
+def deal(df: DataFrame, parts: int, purpose: str, seed: int = 42, out: str = "part") -> DataFrame:
+    """Add `out`, a number from 0 to `parts` - 1: parts of about equal size, with equal rows in the same one.
+
+    `purpose` makes the parts independent of other splits with the same seed.
+    """
+    h = F.xxhash64(F.lit(purpose), F.lit(seed), *[F.col(c) for c in df.columns])
+    return df.withColumn(out, F.pmod(h, F.lit(parts)).cast("int"))
+
+
 def _bucketed(df: DataFrame, seed: int, cols: Sequence[str] | None) -> DataFrame:
     h = row_hash(df, seed, cols)
     return df.withColumn("_h", h).withColumn("_b", F.shiftrightunsigned(F.col("_h"), 64 - BUCKET_BITS))

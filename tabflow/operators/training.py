@@ -53,19 +53,24 @@ def model_dir_name(name: str, prefix: str = presets.MODEL_PREFIX) -> str:
 
 
 def fit_concurrently(vectors: DataFrame, estimators: Sequence[tuple[str, object]]) -> dict:
-    """Fit every estimator on the same vectors, each from its own thread.
+    """Fit every estimator on the same vectors, by name."""
+    return fit_each([(name, est, vectors) for name, est in estimators])
+
+
+def fit_each(fits: Sequence[tuple[object, object, DataFrame]]) -> dict:
+    """Fit every (key, estimator, vectors), each from its own thread; returns the models by key.
 
     Each fit is a chain of Spark jobs; submitting the chains together lets
     the scheduler run one fit's tasks while another waits on its driver-side
     step, so the wall time approaches the slowest fit rather than the sum.
     Every fit is seeded, so the models equal sequential fits.
     """
-    if not estimators:
+    if not fits:
         return {}
-    in_session = inheritable_thread_target(vectors.sparkSession)
-    with ThreadPoolExecutor(max_workers=len(estimators)) as pool:
-        futures = {name: pool.submit(in_session(est.fit), vectors) for name, est in estimators}
-        return {name: f.result() for name, f in futures.items()}
+    in_session = inheritable_thread_target(fits[0][2].sparkSession)
+    with ThreadPoolExecutor(max_workers=len(fits)) as pool:
+        futures = {key: pool.submit(in_session(est.fit), vectors) for key, est, vectors in fits}
+        return {key: f.result() for key, f in futures.items()}
 
 
 # Rows per partition of training vectors.  Iterative learners run a job per

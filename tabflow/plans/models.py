@@ -16,14 +16,13 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow import presets
 from tabflow.functions import parsing as P
-from tabflow.operators import cleaning, features, labeling, metrics, profiling, sampling, training
+from tabflow.operators import baseline, cleaning, features, labeling, metrics, profiling, sampling, training
 from tabflow.plans import sqlparts as S
 from tabflow.plans.catalog import films
 from tabflow.plans.profile import INFERRED_SQL, inferred_films
@@ -164,9 +163,10 @@ def linear_svc(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _evaluate(run: HitTraining, names=MODEL_NAMES) -> DataFrame:
-    """Score the test rows once with every model, then derive all metrics."""
+    """Score the test rows once with every saved model, then derive all metrics."""
     spark = run.split.sparkSession
-    models = [(training.model_dir_name(n), run.models[n][1]) for n in names]
+    wanted = {training.model_dir_name(n) for n in names}
+    models = [(name, model) for name, model in training.load_models(spark, run.model_dir) if name in wanted]
     scored = training.score_all(run.test, models, margin=True).select("label", F.inline("predictions"))
     scored = scored.checkpoint(eager=True)
     counts = scored.groupBy("model").agg(
@@ -311,7 +311,7 @@ def one_hot_pooled(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = films(spark, tables_dir).select("original_language")
     missing = {"original_language": P.is_null_token(F.col("original_language"))}
     filled = features.fit_mode(df, ["original_language"], missing).transform(df, missing)
-    return features.pooled_vocabulary(filled, "original_language")
+    return baseline.pooled_vocabulary(filled, "original_language")
 
 
 ONE_HOT_POOLED_SQL = f"""
@@ -371,10 +371,14 @@ def sample_requests(spark: SparkSession, tables_dir: str, n: int | None = None)
 
 @dataclass
 class Baseline:
+    """The saved baseline and its scored test rows."""
     folder: str
-    test: DataFrame
     scored: DataFrame
 
+    @property
+    def model_path(self) -> str:
+        return f"{self.folder}/model"
+
 
 _BASELINES: dict = {}
 
@@ -396,24 +400,22 @@ def baseline_model(spark: SparkSession, tables_dir: str) -> Baseline:
     if key in _BASELINES:
         return _BASELINES[key]
     split, numeric, categorical = baseline_inputs(spark, tables_dir)
-    train = split.where(F.col("split") == "train")
-    test = split.where(F.col("split") == "test")
-    pre = features.fit_baseline_preprocessing(train, numeric, categorical)
-    train_v = training.training_vectors(
-        pre.transform(train, keep=["target_hit"]).select("features", F.col("target_hit").cast("double").alias("label")))
-    n_train = train_v.count()
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=1.0 / max(n_train, 1),
-                            elasticNetParam=0.0, standardization=False, maxIter=presets.BASELINE_MAX_ITER,
-                            fitIntercept=True)
-    model = lr.fit(train_v)
-    scored = model.transform(pre.transform(test, keep=["id", "target_hit"])).select(
+    model = baseline.fit_baseline(split.where(F.col("split") == "train"), numeric, categorical, "target_hit")
+    run = Baseline(run_folder(spark, "auto_baseline"), model.transform(split.where(F.col("split") == "test")).select(
         "target_hit", F.col("prediction").cast("int").alias("prediction"),
-        vector_to_array("probability")[1].alias("score"))
-    run = Baseline(run_folder(spark, "auto_baseline"), test, scored.checkpoint(eager=True))
+        vector_to_array("probability")[1].alias("score")).checkpoint(eager=True))
+    model.write().overwrite().save(run.model_path)
     _BASELINES[key] = run
     return run
 
 
+def baseline_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw catalogue row scored with the saved baseline, loaded from disk."""
+    model = PipelineModel.load(baseline_model(spark, tables_dir).model_path)
+    return model.transform(films(spark, tables_dir)).select(
+        "id", F.col("prediction").cast("int").alias("prediction"), vector_to_array("probability")[1].alias("score"))
+
+
 def baseline_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The baseline's test rows with target_hit, prediction and P(hit)."""
     return baseline_model(spark, tables_dir).scored
@@ -434,6 +436,5 @@ def auto_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
 def preprocess(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The baseline preprocessing fitted on the training split, applied to all rows."""
     split, numeric, categorical = baseline_inputs(spark, tables_dir)
-    pre = features.fit_baseline_preprocessing(split.where(F.col("split") == "train"), numeric, categorical)
-    out = pre.transform(split, keep=["id", "target_hit", "split"])
-    return out.select("id", "target_hit", "split", vector_to_array("features").alias("features"))
+    ready = baseline.fit_preprocessing(split.where(F.col("split") == "train"), numeric, categorical)
+    return ready.transform(split).select("id", "target_hit", "split", "features")

@@ -243,8 +243,8 @@ def feature_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A baseline role for every column of the labelled catalogue."""
     df = inferred_films(spark, tables_dir)
     source = labeling.pick_target(df).first()["target_source"]
-    hit = labeling.quantile_label(df, source, keep=df.columns).select(*df.columns, "target_hit")
-    return labeling.feature_roles(hit, "target_hit", source)
+    # Roles depend on the label's name and type only.
+    return labeling.feature_roles(df.withColumn("target_hit", F.lit(0)), "target_hit", source)
 
 
 _LONG_FLAGS = " UNION ALL ".join(

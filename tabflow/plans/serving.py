@@ -20,7 +20,7 @@ from tabflow.plans.catalog import films, land_parquet
 from tabflow.plans.models import hit_training
 from tabflow.sources import topics
 from tabflow.sources.tables import read_table, run_folder
-from tabflow.streaming import matching, serving
+from tabflow.streaming import lookup, matching, serving
 from tabflow.operators.training import load_models
 
 REPLY_SCHEMA = "msg_id bigint, id string, predictions array<struct<model:string,prediction:int,score:double>>, value string"
@@ -254,6 +254,21 @@ def publish_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replies.unionAll(rejects)
 
 
+def latest_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest reply per request id, kept as a lookup table by the reply stream."""
+    folder = run_folder(spark, "latest_replies")
+    _run_available(lookup.keep_latest_replies(replies_stream(spark, tables_dir), f"{folder}/replies", f"{folder}/checkpoint"))
+    return lookup.latest_replies(spark, f"{folder}/replies")
+
+
+LATEST_REPLIES_SQL = f"""
+SELECT id, CAST(arg_max(msg_id, k) AS BIGINT) AS msg_id, arg_max(msg_ts, k) AS msg_ts, arg_max(value, k) AS value,
+       CAST(count(*) AS BIGINT) AS replies
+FROM (SELECT {S.json_id('value')} AS id, msg_id, msg_ts, value, (msg_ts, msg_id) AS k FROM film_replies) r
+WHERE id IS NOT NULL GROUP BY id
+"""
+
+
 def message_round_trip(spark: SparkSession, tables_dir: str, files: int = 4) -> DataFrame:
     """The captured request topic replayed into a topic folder in arrival
     order, read back by a stream and written by the file sink: every message

@@ -12,7 +12,7 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from tabflow.operators import features, metrics, replies, sampling
+from tabflow.operators import baseline, features, metrics, replies, sampling
 from tabflow.sources.files import csv_scan, csv_sink
 from tabflow.sources.tables import run_folder
 
@@ -53,11 +53,10 @@ def test_index_and_one_hot(spark):
 
 def test_pooled_one_hot(spark):
     fit = spark.createDataFrame([("a",)] * 10 + [("b",)] * 9, "t string")
-    model = features.fit_pooled_one_hot(fit, "t", min_frequency=10)
-    apply = spark.createDataFrame([("a",), ("b",), ("z",)], "t string")
-    slotted = model.slot(apply, "s").select("t", model.encode(F.col("s")).alias("v"))
-    got = {r["t"]: r["v"] for r in slotted.collect()}
-    assert got == {"a": [1.0, 0.0], "b": [0.0, 1.0], "z": [0.0, 0.0]}
+    model = baseline.fit_preprocessing(fit, [], ["t"], min_frequency=10)
+    apply = spark.createDataFrame([("a",), ("b",), ("z",), (None,)], "t string")
+    got = {r["t"]: r["features"].toArray().tolist() for r in model.transform(apply).collect()}
+    assert got == {"a": [1.0, 0.0], "b": [0.0, 1.0], "z": [0.0, 0.0], None: [1.0, 0.0]}
 
 
 def test_assemble_requires_features():

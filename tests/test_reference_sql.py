@@ -26,7 +26,7 @@ CASES = [
 ] + [
     (serving, n) for n in (
         "json_decode", "model_vote_shares", "match_replies", "reply_deadline_summary", "request_rejects",
-        "stream_features", "message_round_trip")
+        "stream_features", "message_round_trip", "latest_replies")
 ]
 
 _DUCK = {}
