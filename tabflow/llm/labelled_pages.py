@@ -1,10 +1,15 @@
 """Labelled pages that the page model is trained on.
 
 All pages are made up for training.  `data-main` says whether an element and
-what it holds is main text.
+what it holds is main text.  Whole pages come first; more are composed from
+articles, the elements that hold them, and what stands around them.
 """
 
-LABELLED_PAGES = (
+from __future__ import annotations
+
+from itertools import product
+
+WHOLE_PAGES = (
     ('<html><head><title>Bees</title></head><body>'
      '<header class="site-header"><div class="logo">Garden Notes</div><nav class="menu"><ul><li><a href="/">Home</a>'
      '</li><li><a href="/a">About</a></li><li><a href="/c">Contact</a></li></ul></nav></header>'
@@ -92,3 +97,54 @@ LABELLED_PAGES = (
      '<p>Schools and the library read together for a week.</p></div><section class="comments"><h2>3 comments</h2>'
      '<div class="comment"><h4>Reader</h4><p>My children loved it and want to come back soon.</p></div></section></body>'),
 )
+
+#: What holds an article, with the tags of the body around it.
+HOLDERS = (
+    ('<body>', '<div data-main="1">{}</div>'),
+    ('<body data-main="1">', '{}'),
+    ('<body>', '<div class="post" data-main="1">{}</div>'),
+    ('<body>', '<section data-main="1">{}</section>'),
+    ('<body>', '<div><div><div data-main="1">{}</div></div></div>'),
+    ('<body>', '<div class="row"><div class="column" data-main="1">{}</div><div class="column sidebar"><p>More stories like this one come by '
+               'letter every month.</p></div></div>'),
+    ('<body>', '<div class="page"><div><div data-main="1">{}</div><div class="sidebar"><p>Write to us if you want to hear more of this.</p></div>'
+               '</div></div>'),
+    ('<body class="page">', '<table><tr><td data-main="1">{}</td></tr></table>'),
+    ('<body>', '<main data-main="1"><div class="text">{}</div></main>'),
+)
+
+ARTICLES = (
+    '<p>The harbour froze over for the first time in thirty years, and children skated between the boats until it was dark.</p>'
+    '<p>Nobody was hurt.</p><p>By Friday the ice had gone.</p>',
+    '<h1>Repairing a clock</h1><p>Take the back off and look for dust before you touch a screw.</p><ul><li>A soft brush</li>'
+    '<li>One drop of oil for each wheel, and no more than that</li></ul><p>Then wait a day.</p>',
+    '<h2>Salt</h2>Salt was once carried over the mountains on foot, in loads of forty pounds and for little pay.'
+    '<p>Roads came late, and with them <a href="/trade">traders</a> from the coast who sold it for half the price.</p>',
+    '<h1>A year on the island</h1>' + 12 * (
+        '<p>The boat comes on Tuesdays if the wind allows it, and brings letters, flour and lamp oil. On other days there is the '
+        'radio, the garden behind the wall and the long way round the cliffs, which takes from breakfast until the light goes.</p>'
+        '<p>We counted the birds again.</p><p>In the evening the fog came in from the west and stayed for a week.</p>'),
+)
+
+#: What stands before and after an article; none of it is main text.
+SURROUNDINGS = (
+    ('<ul data-main="0"><li><a href="/">Home</a></li><li><a href="/news">News</a></li></ul>',
+     '<p class="copyright" data-main="0">All rights reserved.</p>'),
+    ('<nav data-main="0"><a href="/">Start</a> <a href="/all">All texts</a></nav>',
+     '<footer data-main="0"><p>Written and printed in a small house by the sea.</p></footer>'),
+    ('<div class="menu" data-main="0"><a href="/">Home</a> | <a href="/about">About us</a></div>',
+     '<div class="comments" data-main="0"><p>I remember that winter well, my father took us out on the ice.</p><p>So do I.</p></div>'
+     '<div data-main="0"><a href="/prev">Previous text</a> <a href="/next">Next text</a></div>'),
+    ('<div class="top" data-main="0"><p>You are reading an old page of this site, which is no longer looked after.</p></div>',
+     '<section class="comments" data-main="0">' + 12 * (
+         '<div class="comment"><p>We lived there as children, and I can tell you that the boat never came on time. My brother once '
+         'waited on the pier from Monday to Thursday with a sack of wool, and then went home and made jumpers for the whole school.</p>'
+         '<p>Thanks for bringing it all back.</p></div>') + '</section>'),
+    ('<header data-main="0"><h1>Notes</h1><p>Small things, written down every week since the spring of 1998.</p></header>',
+     '<aside data-main="0"><p>Like what you read? Tell a friend, or write to us.</p></aside><form data-main="0"><p>Your address</p></form>'),
+)
+
+#: Whole pages are repeated, since the composed ones resemble each other and are many.
+LABELLED_PAGES = 6 * WHOLE_PAGES + tuple(
+    body + before + holder.format(article) + after + '</body>'
+    for (body, holder), article, (before, after) in product(HOLDERS, ARTICLES, SURROUNDINGS))

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
+# A quote counts after an equals sign only, and only if it is closed.  Nothing is read twice, so odd pages take no longer.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*(?:>|\Z)|<[a-zA-Z][^<>]*\Z", re.S)
-_ATTRIBUTE = re.compile(r"(class|id|role|data-main)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)", re.S)
+_ATTRIBUTE = re.compile(r"(?<![^\s\"'/])(class|id|role|data-main)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+#: A class name with one of these words, such as `comments-open` or `no-sidebar`, says how a page is, not what an element is.
+STATES = frozenset("free open closed no has with without on off enabled disabled active".split())
 #: Elements whose content is never page text.
 SILENT = frozenset("script style noscript template svg iframe object textarea select title head math canvas video audio".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -46,6 +50,7 @@ def page_tree(html: str) -> tuple[list[Node], list[Piece]]:
     """
     nodes, pieces = [Node(-1, "html", (), None)], []
     stack: list[tuple[str, int]] = [("html", 0)]
+    n_open = Counter({"html": 1})
     text: list[str] = []
     linked = links = 0
 
@@ -59,8 +64,11 @@ def page_tree(html: str) -> tuple[list[Node], list[Piece]]:
         linked = 0
 
     def close(tags: set[str], until: set[str] = frozenset()) -> None:
+        if not any(n_open[tag] for tag in tags):
+            return
         for at in range(len(stack) - 1, 0, -1):
             if stack[at][0] in tags:
+                n_open.subtract(tag for tag, _ in stack[at:])
                 del stack[at:]
                 return
             if stack[at][0] in until:
@@ -94,16 +102,18 @@ def page_tree(html: str) -> tuple[list[Node], list[Piece]]:
             continue
         if tag in SILENT:
             if tag != "head" and not token[3].endswith("/"):
-                stop = re.compile(f"</{re.escape(tag)}[^>]*>", re.I).search(html, at)
+                stop = re.compile(f"</{re.escape(tag)}[^>]*+(?:>|\\Z)", re.I).search(html, at)
                 at = stop.end() if stop else end
             continue
         if tag in _CLOSES:
             close(*_CLOSES[tag])
         close({"p"}, {"table", "td", "div", "section", "article"})
         found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(token[3])} if token[3] else {}
-        words = tuple(re.findall(r"[a-z]+", f"{found.get('class', '')} {found.get('id', '')} {found.get('role', '')}".lower()))
+        names = " ".join(found.get(name, "") for name in ("class", "id", "role")).lower().split()
+        words = tuple(word for name in names if STATES.isdisjoint(said := re.findall("[a-z]+", name)) for word in said)
         nodes.append(Node(stack[-1][1], tag, words, found["data-main"] == "1" if "data-main" in found else None))
         stack.append((tag, len(nodes) - 1))
+        n_open[tag] += 1
         links = 0
     flush()
     return nodes, pieces

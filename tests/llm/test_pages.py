@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -58,7 +59,51 @@ def test_messages_give_the_exact_marginals():
         for k, node in enumerate(nodes):
             for sign in signs[k]:
                 weight *= model.signs.get(sign, 1.0) if y[k] else 1.0
-            weight *= model.child[y[node.parent]][y[k]] if node.parent >= 0 else 1.0
+            weight *= model.chances(nodes, k)[y[node.parent]][y[k]] if node.parent >= 0 else 1.0
         total += weight
         main = [m + weight * s for m, s in zip(main, y)]
     assert all(abs(m / total - b) < 1e-9 for m, b in zip(main, html_text.marginals(model, nodes, pieces)))
+
+
+PARAGRAPHS = ("<p>Rivers carry sand to the sea, and the sea brings some of it back every winter.</p><p>It never ends.</p>"
+              "<p>On some beaches the sand is dredged and pumped back each spring, which costs more than it saves.</p>")
+MENU = "<a href='/'>Home</a> <a href='/all'>All texts</a>"
+SHAPES = {
+    "a plain block beside a menu": f"<body><nav>{MENU}</nav><div>{{}}</div></body>",
+    "paragraphs right in the body": "<body>{}</body>",
+    "a list of links before paragraphs": f"<body><ul><li>{MENU}</li></ul>{{}}<p><a href='/next'>Next page</a></p></body>",
+    "class names that tell of the page": f"<div class='menu'>{MENU}</div><article class='post comments-open ad-free'>{{}}</article><footer>End</footer>",
+    "two columns": f"<body class='no-sidebar'><div id='wrap'><div class='topnav'>{MENU}</div><div class='row'><div class='left'>{{}}</div>"
+                   "<div class='sidebar'><p>Subscribe to our weekly letter for more stories like this one.</p></div></div></div></body>",
+    "no markup around it": "{}",
+}
+
+
+def test_articles_in_pages_of_many_shapes():
+    model = html_text.train(LABELLED_PAGES)
+    text = html_text.main_text(f"<article>{PARAGRAPHS}</article>", model)
+    assert text.startswith("Rivers carry") and text.endswith("than it saves.")
+    assert {shape: html_text.main_text(page.format(PARAGRAPHS), model) for shape, page in SHAPES.items()} == dict.fromkeys(SHAPES, text)
+
+
+def test_training_pages_give_their_own_text():
+    model = html_text.train(LABELLED_PAGES)
+    right = n = 0
+    for page in dict.fromkeys(LABELLED_PAGES):
+        nodes, pieces = html_text.page_tree(page)
+        labels: list[bool] = []
+        for node in nodes:
+            labels.append(node.label if node.label is not None else node.parent >= 0 and labels[node.parent])
+        belief = html_text.marginals(model, nodes, pieces)
+        right += sum((belief[piece.node] > 0.5) == labels[piece.node] for piece in pieces)
+        n += len(pieces)
+        assert html_text.main_text(page, model)
+    assert right >= 0.99 * n
+
+
+def test_long_broken_pages_take_no_longer():
+    model = html_text.PageModel({}, ((0.5, 0.5),) * 2, ((0.5, 0.5),) * 2)
+    start = time.monotonic()
+    for broken in ('<a href="', '<a b="c" ', '<p title=">', "</script", "<p class='a\">", "<", '="', "<div>"):
+        html_text.main_text(broken * (1_000_000 // len(broken)) + "</p>" * 10_000, model)
+    assert time.monotonic() - start < 30
