@@ -5,12 +5,16 @@ would be out of proportion, so windows are first narrowed down.  Each window
 has an anchor, the place in it where a short string's hash is smallest.  Equal
 windows have equal anchors, and neighbouring windows mostly share one.  Only
 where anchors agree but their surroundings differ are suffixes sorted: their
-order puts equal windows side by side.
+order puts equal windows side by side.  An anchor with very many different
+surroundings is first split by what its windows have in common, until each part
+is small enough for one task to sort.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -18,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabflow.llm.common import free_name, landed, row_key
+from tabflow.llm.common import free_name, landed, row_key, sent_if_small
 from tabflow.llm.suffix_sort import Hashes, U, scrambled, suffix_order
 
 #: Bytes in a repeated string.
@@ -27,8 +31,10 @@ LENGTH = 400
 ANCHOR_BYTES = 100
 #: Windows of one text that are looked at together.
 BLOCK = 1 << 19
-#: Anchors with more different surroundings than this are compared by digests of windows, which no single task gathers.
+#: Anchors with more different surroundings than this are split before their suffixes are sorted.
 CROWDED = 32
+#: Each split deals a range of windows into this many narrower ones.
+SPLIT = 4
 #: Bytes of text whose suffixes are sorted together, about.
 SORTED_BYTES = 1 << 20
 
@@ -45,10 +51,11 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _anchors(data: bytes, length: int, anchor_bytes: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Per anchor: its hash, the hash of all its windows together, its place, and the first and last window's start."""
+    """Per anchor: its hash, a digest of all its windows together in two halves, its place, and the first and last window's start."""
     low_bits = U((1 << 20) - 1)
     for shift in range(0, len(data) - length + 1, BLOCK):
-        hashes = Hashes(data[shift:shift + BLOCK + length - 1])
+        block = data[shift:shift + BLOCK + length - 1]
+        hashes = Hashes(block)
         places = np.arange(len(hashes.data) - anchor_bytes + 1)
         at_place = scrambled(hashes.of(places, anchor_bytes))
         # The place in the low bits makes the leftmost of equal strings the anchor.
@@ -56,12 +63,14 @@ def _anchors(data: bytes, length: int, anchor_bytes: int) -> Iterator[tuple[np.n
         turns = np.flatnonzero(np.diff(anchor)) + 1
         first, last = np.concatenate(([0], turns)), np.append(turns, len(anchor)) - 1
         anchor = anchor[first]
-        around = scrambled(hashes.of(first, last - first + length)) ^ scrambled(((anchor - first) << 32 | (last - first)).astype(U))
-        yield at_place[anchor].view(np.int64), around.view(np.int64), anchor + shift, first + shift, last + shift
+        digests = b"".join([blake2b(block[i:j], digest_size=16).digest() for i, j in zip(first.tolist(), (last + length).tolist())])
+        digest = np.frombuffer(digests, U).reshape(-1, 2)
+        around = digest[:, 0] ^ scrambled((anchor - first).astype(U))
+        yield at_place[anchor].view(np.int64), around.view(np.int64), digest[:, 1].view(np.int64), anchor + shift, first + shift, last + shift
 
 
 def find_anchors(docs: DataFrame, length: int, anchor_bytes: int = ANCHOR_BYTES) -> DataFrame:
-    """The anchors of `docs` (key, text): key, anchor, around, place, first, last."""
+    """The anchors of `docs` (key, text): key, anchor, around, proof, place, first, last."""
     key_type = docs.schema["key"].dataType.simpleString()
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,9 +84,9 @@ def find_anchors(docs: DataFrame, length: int, anchor_bytes: int = ANCHOR_BYTES)
                 columns = [np.concatenate(column) for column in zip(*found)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("key").take(pa.array(np.concatenate(owners))), *map(pa.array, columns)],
-                    ["key", "anchor", "around", "place", "first", "last"])
+                    ["key", "anchor", "around", "proof", "place", "first", "last"])
 
-    return docs.select("key", "text").mapInArrow(rows, f"key {key_type}, anchor long, around long, place long, first long, last long")
+    return docs.select("key", "text").mapInArrow(rows, f"key {key_type}, anchor long, around long, proof long, place long, first long, last long")
 
 
 def _repeated_windows(spans: pd.DataFrame, length: int) -> np.ndarray:
@@ -142,40 +151,73 @@ def _sorted_spans(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
         yield from whole_groups(pa.Table.from_batches(held))
 
 
+def _finer(spans: DataFrame, width: int, length: int) -> DataFrame:
+    """Split spans by their windows' distance from the anchor, in cells of `width`, and groups by what a cell's windows share.
+
+    Equal windows have equal distances, and all windows of a cell cover one
+    stretch around the anchor, so equal ones stay in one group.
+    """
+    least, most = F.col("place") - F.col("last"), F.col("place") - F.col("first")
+    cell = lambda distance: F.floor(distance / F.lit(width))
+    near, far = F.greatest(least, F.col("cell") * width), F.least(most, F.col("cell") * width + (width - 1))
+    cut = lambda start, size: F.substring(F.col("data"), (start - F.col("first") + 1).cast("int"), F.lit(size) if isinstance(size, int) else size.cast("int"))
+    shared = cut(F.col("place") - F.col("cell") * width, length - width + 1)
+    return (spans.select("*", F.explode_outer(F.sequence(cell(least), cell(most))).alias("cell"))
+            .select("key", F.xxhash64("anchor", "cell", shared).alias("anchor"), "place", (F.col("place") - far).alias("first"),
+                    (F.col("place") - near).alias("last"), cut(F.col("place") - far, far - near + length).alias("data")))
+
+
+def _one_of_each(spans: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """One of all spans with equal windows, without groups of one, and the places of those that have an equal."""
+    kind = [F.col("anchor"), (F.col("place") - F.col("first")).alias("distance"), F.md5("data").alias("digest")]
+    kinds = landed(spans.groupBy(*kind).agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "place", "first", "last", "data")).alias("one")), "split-kinds")
+    several = kinds.filter(F.col("n") > 1).select("anchor", "distance", "digest")
+    copies = spans.select("*", *kind[1:]).join(sent_if_small(several), ["anchor", "distance", "digest"], "left_semi")
+    return kinds.select("one.key", "anchor", "one.place", "one.first", "one.last", "one.data"), _places(copies, length)
+
+
+def _places(spans: DataFrame, length: int) -> DataFrame:
+    return spans.select("key", F.col("first").alias("start"), (F.col("last") + F.lit(length)).alias("end"))
+
+
 def repeated_places(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Places (key, start, end) of `docs` (key, text) whose every byte lies in a string that occurs again."""
     anchors = landed(find_anchors(docs, length), "anchors")
-    groups = landed(anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), (F.min("around") != F.max("around")).alias("mixed"))
+    differs = lambda name: F.min(name) != F.max(name)
+    groups = landed(anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), (differs("around") | differs("proof")).alias("mixed"))
                     .filter(F.col("n") > 1).select("anchor", "mixed"), "anchor-groups")
     shared = landed(anchors.join(groups, "anchor"), "shared-anchors")
-    whole = F.col("last") + F.lit(length)
-    copies = shared.filter(~F.col("mixed")).select("key", F.col("first").alias("start"), whole.alias("end"))
+    found = [_places(shared.filter(~F.col("mixed")), length)]
 
     # One member stands for all with equal surroundings; where there are several, all of their windows are repeated.
-    mixed = shared.filter("mixed")
-    kinds = landed(mixed.groupBy("anchor", "around").agg(
+    mixed, kind = shared.filter("mixed"), ["anchor", "around", "proof"]
+    kinds = landed(mixed.groupBy(*kind).agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "place", "first", "last")).alias("one")), "surroundings")
-    several = kinds.filter(F.col("n") > 1).select("anchor", "around")
-    more_copies = mixed.join(several, ["anchor", "around"], "left_semi").select("key", F.col("first").alias("start"), whole.alias("end"))
+    several = kinds.filter(F.col("n") > 1).select(*kind)
+    found.append(_places(mixed.join(sent_if_small(several), kind, "left_semi"), length))
 
-    crowds = kinds.groupBy("anchor").agg((F.count(F.lit(1)) > CROWDED).alias("crowded"))
-    chosen = kinds.join(crowds, "anchor").select("anchor", "crowded", "one.*")
-    wanted = landed(chosen.groupBy("key").agg(F.collect_list(F.struct("anchor", "crowded", "place", "first", "last")).alias("places")), "wanted-spans")
+    wanted = landed(kinds.select("anchor", "one.*").groupBy("key").agg(
+        F.collect_list(F.struct("anchor", "place", "first", "last")).alias("places")), "wanted-spans")
     data = F.col("text").cast("binary")
     spans = landed(
         docs.join(wanted.hint("merge"), "key").select("key", F.explode_outer(F.transform("places", lambda p: F.struct(
-            p["anchor"].alias("anchor"), p["crowded"].alias("crowded"), p["place"].alias("place"), p["first"].alias("first"), p["last"].alias("last"),
+            p["anchor"].alias("anchor"), p["place"].alias("place"), p["first"].alias("first"), p["last"].alias("last"),
             F.substring(data, (p["first"] + 1).cast("int"), (p["last"] - p["first"] + length).cast("int")).alias("data")))).alias("span"))
         .select("key", "span.*"), "spans")
     key_type = spans.schema["key"].dataType.simpleString()
-    by_order = (spans.filter(~F.col("crowded")).drop("crowded").repartition("anchor").sortWithinPartitions("anchor")
-                .mapInArrow(lambda batches: _sorted_spans(batches, length), f"key {key_type}, start long, end long"))
-    windows = (spans.filter("crowded").select("key", "first", "data", F.explode_outer(F.sequence(F.lit(0).cast("long"), F.col("last") - F.col("first"))).alias("at"))
-               .select("key", (F.col("first") + F.col("at")).alias("start"), F.md5(F.substring(F.col("data"), (F.col("at") + 1).cast("int"), F.lit(length))).alias("digest")))
-    windows = landed(windows, "crowded-windows")
-    again = windows.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).select("digest")
-    by_digest = windows.join(again, "digest", "left_semi").select("key", "start", (F.col("start") + length).alias("end"))
-    return copies.unionAll(more_copies).unionAll(by_order).unionAll(by_digest)
+    width = length
+    while True:
+        sizes = landed(spans.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > CROWDED).select("anchor"), "crowded-anchors")
+        crowds = sent_if_small(sizes)
+        found.append(spans.join(crowds, "anchor", "left_anti").select("key", "anchor", "place", "first", "last", "data")
+                     .repartition("anchor").sortWithinPartitions("anchor")
+                     .mapInArrow(lambda batches: _sorted_spans(batches, length), f"key {key_type}, start long, end long"))
+        if width == 1 or sizes.isEmpty():  # a cell of one window leaves no different windows in a group
+            return reduce(DataFrame.unionAll, found)
+        width = -(-width // SPLIT)
+        finer = landed(_finer(spans.join(crowds, "anchor", "left_semi"), width, length), "split-spans")
+        spans, copies = _one_of_each(finer, length)
+        found.append(copies)
 
 
 def _without(data: bytes, places: list[tuple[int, int]]) -> tuple[bytes, int]:

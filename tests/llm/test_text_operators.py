@@ -65,10 +65,10 @@ def test_insulting_texts_are_rejected(spark):
     assert all(r.before for r in got) and {r.text: r.now for r in got} == texts
 
 
-def test_repeated_strings(docs, empty):
-    length = 120
+def check_repeated_strings(docs, rows, length):
+    """Compare with a count of all strings of `length` bytes."""
     got = Counter((r.doc_id, bytes(r.kept), r.n_spans) for r in suffix_dedup.remove_repeats(docs, length=length).collect())
-    data = [(r[0], (r[1] or "").encode()) for r in made_up_docs()]
+    data = [(r[0], (r[1] or "").encode()) for r in rows]
     times = Counter(b[i:i + length] for _, b in data for i in range(len(b) - length + 1))
     expected = Counter()
     for doc_id, b in data:
@@ -78,9 +78,24 @@ def test_repeated_strings(docs, empty):
                 gone[i:i + length] = b"\1" * length
         expected[doc_id, bytes(x for x, g in zip(b, gone) if not g), len(re.findall(b"\1+", bytes(gone)))] += 1
     assert got == expected
+
+
+def test_repeated_strings(docs, empty):
+    check_repeated_strings(docs, made_up_docs(), 120)
     assert suffix_dedup.remove_repeats(empty).count() == 0
 
 
+def test_repeated_strings_around_a_very_common_passage(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "CROWDED", 3)
+    rng = random.Random(8)
+    noise = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    passage, before, after = noise(230), [noise(90) for _ in range(6)], [noise(90) for _ in range(6)]
+    texts = [noise(rng.randrange(50)) + rng.choice(before)[rng.randrange(80):] + passage[rng.randrange(40):rng.randrange(200, 231)]
+             + rng.choice(after)[:rng.randrange(90)] + noise(rng.randrange(50)) for _ in range(90)]
+    rows = list(enumerate(texts + texts[:5]))
+    check_repeated_strings(spark.createDataFrame(rows, "doc_id long, text string"), rows, 160)
+
+
 def test_near_duplicate_groups(docs, empty):
     rows = simhash.near_duplicate_groups(docs).collect()
     prints = [r.fingerprint & (2 ** 64 - 1) for r in rows]
