@@ -8,12 +8,13 @@ SQL over the same tables; the tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabflow import presets
 from tabflow.functions import parsing as P
 from tabflow.operators import cleaning, profiling
+from tabflow.operators.grouping import connected_groups
 from tabflow.operators.replies import build_requests as build_request_rows
 from tabflow.plans import sqlparts as S
 from tabflow.sources.files import csv_scan, csv_sink
@@ -231,6 +232,27 @@ def clean_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return csv_scan(spark, path, schema=cleaned.schema)
 
 
+def merge_films(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The film behind each id: ids that agree in imdb id, or in title and release year, are one film, over any chain.
+
+    Texts are compared in lower case, with each run of white space as one space
+    and none at the ends.  A film is named by its smallest id; `ids` counts its
+    ids and `records` the catalogue rows with any of them.
+    """
+    def clean(c: str) -> Column:
+        return F.regexp_replace(P.strip(F.lower(c)), f"[{P.WHITE_SPACE}]+", " ")
+
+    rows = films(spark, tables_dir)
+    year = F.year(P.parse_date("release_date")).cast("string")
+    keys = F.array(F.when(clean("imdb_id") != "", F.concat(F.lit("imdb "), clean("imdb_id"))),
+                   F.when(clean("title") != "", F.concat(year, F.lit(" "), clean("title"))))
+    groups = connected_groups(rows.select("id", F.explode(keys).alias("key")))
+    named = rows.groupBy("id").agg(F.count(F.lit(1)).alias("n")).join(groups, "id", "left").select(
+        "id", "n", F.coalesce("group", "id").alias("film_id"))
+    sizes = named.groupBy("film_id").agg(F.count(F.lit(1)).alias("ids"), F.sum("n").alias("records"))
+    return named.join(sizes, "film_id").select("id", "film_id", "ids", "records")
+
+
 def genre_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Films, ratings and share of hits per genre and release year.
 
