@@ -60,6 +60,38 @@ def flatten_bundle(replies: DataFrame) -> DataFrame:
     )
 
 
+def newest_by_id(messages: DataFrame) -> DataFrame:
+    """Per string id the message with the greatest time, then the greatest number: id, msg_id, msg_ts, value."""
+    named = messages.withColumn("id", message_id(F.col("value"))).where(F.col("id").isNotNull())
+    newest = named.groupBy("id").agg(F.max(F.struct("msg_ts", "msg_id", "value")).alias("m"))
+    return newest.select("id", "m.msg_id", "m.msg_ts", "m.value")
+
+
+def last_verdicts(replies: DataFrame) -> DataFrame:
+    """Per id and model the last verdict that the id's newest reply lists: id, model, prediction, score.
+
+    Entries without a model name or with a prediction other than 0 or 1 are ignored.
+    """
+    entries = newest_by_id(replies).select("id", F.posexplode(M.decode_reply("value")["predictions"]).alias("at", "entry"))
+    valid = entries.where(F.col("entry.model").isNotNull() & F.col("entry.prediction").isin(0, 1))
+    last = valid.groupBy("id", F.col("entry.model").alias("model")).agg(F.max(F.struct("at", "entry")).alias("last"))
+    return last.select("id", "model", "last.entry.prediction", "last.entry.score")
+
+
+def changed_verdicts(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per model the ids with an old and a new verdict, how many change each way, and the mean change of the score.
+
+    Both tables have one row per id and model, with prediction and score.
+    """
+    both = old.select("id", "model", F.struct("prediction", "score").alias("old")).join(
+        new.select("id", "model", F.struct("prediction", "score").alias("new")), ["id", "model"])
+    return both.groupBy("model").agg(
+        F.count(F.lit(1)).alias("ids"),
+        F.count_if((F.col("old.prediction") == 0) & (F.col("new.prediction") == 1)).alias("to_hit"),
+        F.count_if((F.col("old.prediction") == 1) & (F.col("new.prediction") == 0)).alias("to_miss"),
+        F.avg(F.col("new.score") - F.col("old.score")).alias("mean_shift"))
+
+
 def model_vote_shares(verdicts: DataFrame) -> DataFrame:
     """Per model: entries, hits, hit share, mean score and distinct reply messages."""
     return verdicts.where(F.col("model").isNotNull()).groupBy("model").agg(

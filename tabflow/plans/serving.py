@@ -20,7 +20,7 @@ from tabflow.plans.catalog import films, land_parquet
 from tabflow.plans.models import hit_training
 from tabflow.sources import topics
 from tabflow.sources.tables import read_table, run_folder
-from tabflow.streaming import lookup, matching, serving
+from tabflow.streaming import lookup, matching, production, serving
 from tabflow.operators.training import load_models
 
 REPLY_SCHEMA = "msg_id bigint, id string, predictions array<struct<model:string,prediction:int,score:double>>, value string"
@@ -269,6 +269,33 @@ WHERE id IS NOT NULL GROUP BY id
 """
 
 
+def swap_model(spark: SparkSession, tables_dir: str, first: str = "hit_logisticregression",
+               then: str = "hit_gbtclassifier") -> DataFrame:
+    """Requests answered by one production model, which is replaced while the stream runs.
+
+    The topic gets half of the requests that can be scored, then, once these are
+    answered and the new model is published, the rest.
+    """
+    models = dict(_saved_models(spark, tables_dir))
+    folder = run_folder(spark, "swap_model")
+    requests = read_table(spark, tables_dir, "film_requests")
+    middle = serving.scoreable(requests).agg(F.percentile_approx("msg_id", 0.5, 10000)).first()[0]
+    early = F.col("msg_id") <= F.lit(middle if middle is not None else -1)
+
+    topic = topics.replay_topic(requests.where(early), f"{folder}/request_topic", 1)
+    production.publish_model(spark, first, models[first], f"{folder}/production")
+    query = production.serve_production(topics.message_stream(spark, topic), f"{folder}/production", f"{folder}/answers",
+                                        f"{folder}/checkpoint", available_now=False)
+    try:
+        query.processAllAvailable()
+        production.publish_model(spark, then, models[then], f"{folder}/production")
+        topics.replay_topic(requests.where(~early), topic, 1)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return production.answers(spark, f"{folder}/answers")
+
+
 def message_round_trip(spark: SparkSession, tables_dir: str, files: int = 4) -> DataFrame:
     """The captured request topic replayed into a topic folder in arrival
     order, read back by a stream and written by the file sink: every message

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tabflow.plans import catalog, models, profile, serving
+from tabflow.plans import catalog, models, profile, serving, texts
 from tests.conftest import duck_for, rows_of
 
 CASES = [
@@ -27,7 +27,7 @@ CASES = [
     (serving, n) for n in (
         "json_decode", "model_vote_shares", "match_replies", "reply_deadline_summary", "request_rejects",
         "stream_features", "message_round_trip", "latest_replies")
-]
+] + [(texts, "suggest_genres")]
 
 _DUCK = {}
 
