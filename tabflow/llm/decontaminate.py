@@ -146,18 +146,27 @@ def proximity_matches(index: Index, *, n_terms: int = 4, within: int = 30) -> Da
             .filter(F.col("near") == F.col("needed")).groupBy("key", "item").agg(F.min("at").alias("at")))
 
 
-def contamination(docs: DataFrame, items: DataFrame, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def contamination(docs: DataFrame, items: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
+                  near: bool = False) -> DataFrame:
     """One row per document: `key`, `n_words`, `n_hit`, `items` and `contaminated`.
 
-    A NULL text has no words and is clean; repeated rows are judged alike.
+    With `near` also `near_items`, the sorted ids of `proximity_matches`; they
+    don't decide whether a document is contaminated.  A NULL text has no words
+    and is clean; repeated rows are judged alike.
     """
     index = build_index(docs, items, doc_id=doc_id, text=text)
     lengths = index.postings.filter(F.col("term") == F.xxhash64(F.lit(END))).select("key", F.col("at").cast("long").alias("n_words"))
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
+    none = F.array().cast("array<string>")
+    extra = []
+    if near:
+        close = proximity_matches(index).groupBy("key").agg(F.sort_array(F.collect_set("item")).alias("near_items"))
+        lengths = lengths.join(close, "key", "left")
+        extra = [F.coalesce("near_items", none).alias("near_items")]
     return (lengths.join(phrase_matches(docs, index, doc_id=doc_id, text=text), "key", "left")
             .select("key", "n_words", n_hit.alias("n_hit"),
-                    F.coalesce("items", F.array().cast("array<string>")).alias("items"),
-                    ((n_hit > 0) & (n_hit >= CONTAMINATED_SHARE * F.col("n_words"))).alias("contaminated")))
+                    F.coalesce("items", none).alias("items"),
+                    ((n_hit > 0) & (n_hit >= CONTAMINATED_SHARE * F.col("n_words"))).alias("contaminated"), *extra))
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -30,11 +30,11 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words of every document are copied from benchmark items, and from which."""
-    found = decontaminate.contamination(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    """How many words of every document are copied from benchmark items, from which, and which items it has nearly."""
+    found = decontaminate.contamination(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), near=True)
     return found.select(
         F.col("key.id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
-        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated", "near_items")
 
 
 def boilerplate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

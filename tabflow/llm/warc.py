@@ -14,6 +14,7 @@ import gzip
 import hashlib
 import io
 from collections.abc import Iterator
+from itertools import islice
 from urllib.parse import urlsplit
 
 import pandas as pd
@@ -25,6 +26,10 @@ from tabflow.llm.common import landed
 BREAK = "\r\n"
 #: Records in one archive file at most, which also bounds what a reading task holds.
 RECORDS_PER_FILE = 10_000
+#: Captures that one task merges, about; they take some 50 MB.
+CAPTURES_PER_RANGE = 50_000
+#: Merged captures handed on at a time.
+ROWS_PER_BATCH = 10_000
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 CAPTURE = ("url_key string, captured_at timestamp, record_id long, url string, record_type string, refers_to long, "
@@ -155,16 +160,19 @@ def _merged_range(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 runs[-1].append((keyed[0], len(runs) - 1, capture))
             else:
                 runs.append([keyed])
-    merged = [capture for _, _, capture in merge_runs(runs)]
-    if merged:
-        yield _frame(merged)
+    merged = merge_runs(runs)
+    while part := list(islice(merged, ROWS_PER_BATCH)):
+        yield _frame([capture for _, _, capture in part])
 
 
 def capture_index(spark: SparkSession, path: str) -> DataFrame:
     """All captures in the archives below `path`, ordered by URL key, time and id.
 
     Ranges are cut by all three, so one page captured very often spans several.
+    There are more of them the more captures there are, so that each fits in a task's
+    memory.  Repeated pages give a capture each.
     """
     files = spark.read.format("binaryFile").load(path).filter(F.col("path").endswith(".gz")).select("path", "content")
     runs = landed(files.mapInPandas(_sorted_runs, CAPTURE), "capture-runs")
-    return runs.repartitionByRange("url_key", "captured_at", "record_id").mapInPandas(_merged_range, CAPTURE)
+    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-runs.count() // CAPTURES_PER_RANGE))
+    return runs.repartitionByRange(ranges, "url_key", "captured_at", "record_id").mapInPandas(_merged_range, CAPTURE)

@@ -60,7 +60,7 @@ def test_benchmark_overlap(spark, sf0001, texts):
                     hit.update(range(i, i + size))
                     found |= windows[window]
         digest = hashlib.sha256(",".join(sorted(found)).encode()).hexdigest()
-        assert tuple(row)[1:] == (len(own), len(hit), len(found), digest, bool(hit) and 20 * len(hit) >= len(own))
+        assert tuple(row)[1:6] == (len(own), len(hit), len(found), digest, bool(hit) and 20 * len(hit) >= len(own))
 
 
 def test_repeated_strings(spark, sf0001, texts):

@@ -7,6 +7,7 @@ import hashlib
 import random
 import time
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from tabflow.llm import html_text, warc
@@ -37,6 +38,15 @@ def test_loser_tree_merges_any_number_of_runs():
         assert list(warc.merge_runs(runs)) == sorted(sum(runs, []))
 
 
+def test_a_range_is_handed_on_in_parts(monkeypatch):
+    monkeypatch.setattr(warc, "ROWS_PER_BATCH", 4)
+    captures = [(f"org,site{k % 3})/", pd.Timestamp(2024, 1, 1 + k % 5), k, "u", "response", k if k % 2 else None, 1, "d", "a", k) for k in range(11)]
+    runs = [warc._frame(sorted(captures[at::3], key=lambda c: c[:3])) for at in range(3)]
+    parts = list(warc._merged_range(iter(runs)))
+    assert [len(part) for part in parts] == [4, 4, 3] and list(warc._merged_range(iter(()))) == []
+    assert [k for part in parts for k in part["record_id"]] == [c[2] for c in sorted(captures, key=lambda c: c[:3])]
+
+
 def test_main_text_of_unseen_pages(spark):
     page = """<html><head><title>T</title></head><body><header><h1>My Site</h1></header><nav><ul><li><a href=x>Home</a></li></ul></nav>
     <article><h1>Frogs &amp; toads</h1><p>Frogs live <b>near</b>

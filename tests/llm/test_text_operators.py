@@ -165,6 +165,12 @@ def test_contamination(spark, docs, empty):
     assert decontaminate.drop_contaminated(empty, bench).count() == 0
     near = decontaminate.proximity_matches(decontaminate.build_index(docs, bench)).collect()
     assert {(6, "i1"), (3, "i2")} <= {(r.key.id, r.item) for r in near}
+    by_key = defaultdict(set)
+    for r in near:
+        by_key[r.key].add(r.item)
+    both = decontaminate.contamination(docs, bench, near=True).collect()
+    assert all(r.near_items == sorted(by_key[r.key]) for r in both)
+    assert Counter((r.key, r.n_hit) for r in both) == Counter((r.key, r.n_hit) for r in got)
 
 
 def test_widespread_lines(docs, empty):
