@@ -140,8 +140,9 @@ def proximity_matches(index: Index, *, n_terms: int = 4, within: int = 30) -> Da
              .withColumn("term", F.xxhash64("word")))
     rank = F.row_number().over(Window.partitionBy("item", "phrase").orderBy("n", "term"))
     rarest = terms.join(counts, "term").withColumn("rank", rank).filter(F.col("rank") <= n_terms)
+    near_terms = landed(rarest.select("item", "phrase", "term", "needed"), "benchmark-near-terms")
     ahead = Window.partitionBy("key", "item", "phrase").orderBy("at").rangeBetween(0, within - 1)
-    return (index.postings.join(rarest.select("item", "phrase", "term", "needed"), "term")
+    return (index.postings.join(sent_if_small(near_terms), "term")
             .withColumn("near", F.size(F.collect_set("term").over(ahead)))
             .filter(F.col("near") == F.col("needed")).groupBy("key", "item").agg(F.min("at").alias("at")))
 
