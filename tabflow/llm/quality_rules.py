@@ -5,18 +5,22 @@ and one failure bit per rule, so any policy (a named, versioned choice of
 rules) can be applied later with one bitwise AND, without reading texts again,
 and the effect of dropping a rule from a policy follows from bit arithmetic on
 grouped bits.  All of it is built-in Spark expressions.
+
+Abusive texts are found in two ways: by a list of insults, and by word
+beginnings that labelled texts have shown to mark toxic ones, in any language.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabflow.llm.common import WHITE_SPACE, free_name, word_list
+from tabflow.llm.common import WHITE_SPACE, free_name, landed, word_list
+from tabflow.llm.toxicity import FIT_ROWS, STEM_LENGTHS, learn_stems, thinned
 
 #: Words in a window whose repetition counts; a power of two.
 REPEAT_WINDOW = 8
@@ -55,6 +59,7 @@ RULES = (
     Rule("word_length", lambda m: (m["word_chars"] < 2 * m["n_words"]) | (m["word_chars"] > 25 * m["n_words"])),
     Rule("shouting", lambda m: 2 * m["n_exclamations"] > m["n_words"]),
     Rule("insults", lambda m: (m["n_insults"] >= 2) & (200 * m["n_insults"] >= m["n_words"])),
+    Rule("toxic_words", lambda m: (m["n_toxic_kinds"] >= 2) & (100 * m["n_toxic_words"] >= m["n_words"])),
 )
 
 #: Policies by version: the rules that reject a document.
@@ -62,20 +67,35 @@ POLICIES = {
     "base-1": ("few_words", "repeated_passages"),
     "corpus-1": ("few_words", "repeated_passages", "symbols", "repeated_lines", "word_length", "shouting"),
     "corpus-2": ("few_words", "repeated_passages", "symbols", "repeated_lines", "word_length", "shouting", "insults"),
+    "corpus-3": ("few_words", "repeated_passages", "symbols", "repeated_lines", "word_length", "shouting", "insults",
+                 "toxic_words"),
 }
 
 
-def rule_ledger(docs: DataFrame, text: str = "text", into: str = "ledger") -> DataFrame:
+def toxic_stems(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic",
+                *, most_rows: int = FIT_ROWS) -> list[str]:
+    """Word beginnings that mark toxic texts, learnt from the documents that `labels` marks with 0 or 1.
+
+    About `most_rows` labelled documents are used at most; the result holds 2,000 beginnings at most, and none if
+    either class is missing.
+    """
+    known = labels.filter(F.col(label).isin(0, 1)).select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("label"))
+    rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(known, "id").select("text", "label")
+    return sorted(learn_stems(landed(thinned(rows, "text", most_rows), "labelled-texts"), "text", "label"))
+
+
+def rule_ledger(docs: DataFrame, text: str = "text", into: str = "ledger", toxic: Collection[str] = ()) -> DataFrame:
     """`docs` with one struct column more: the measurements and `failed`, the bits of the failed rules.
 
     A NULL text counts as an empty one: all measurements are 0 and it fails
     `few_words`.  Rows stay as they are, repeated ones too.  `into` must be a
     name that `docs` lacks (see `free_name`).  Equal windows of words are
-    recognised by their 64-bit hashes.
+    recognised by their 64-bit hashes.  Without the beginnings of `toxic` words
+    (see `toxic_stems`) no text fails `toxic_words`.
     """
     if into.lower() in {c.lower() for c in docs.columns}:
         raise ValueError(f"column {into} exists already")
-    body, words, hashes, ordered, insults = free_name(docs, "body", "words", "hashes", "ordered", "insults")
+    body, words, hashes, ordered, insults, marked = free_name(docs, "body", "words", "hashes", "ordered", "insults", "marked")
     has_repeats = F.size(F.array_distinct(hashes)) < F.size(hashes)
     lines = F.filter(F.split(F.col(body), "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != "")
     split = docs.withColumn(body, F.coalesce(F.col(text), F.lit(""))).withColumn(words, word_list(F.col(body)))
@@ -84,6 +104,7 @@ def rule_ledger(docs: DataFrame, text: str = "text", into: str = "ledger") -> Da
         .withColumn(ordered, F.when(has_repeats, F.sort_array(
             F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))))
         .withColumn(insults, F.regexp_extract_all(F.lower(body), F.lit(INSULT), F.lit(0)))
+        .withColumn(marked, _words_that_begin_with(toxic, F.lower(body)))
         .withColumn(into, F.struct(
             F.size(words).cast("long").alias("n_words"),
             F.char_length(F.array_join(words, "")).cast("long").alias("word_chars"),
@@ -91,6 +112,8 @@ def rule_ledger(docs: DataFrame, text: str = "text", into: str = "ledger") -> Da
             F.regexp_count(body, F.lit("!")).cast("long").alias("n_exclamations"),
             F.when(F.size(F.array_except(insults, F.array(*map(F.lit, INSULTS_IN_COMPANY)))) > 0, F.size(insults))
             .otherwise(F.lit(0)).cast("long").alias("n_insults"),
+            F.size(marked).cast("long").alias("n_toxic_words"),
+            F.size(F.array_distinct(marked)).cast("long").alias("n_toxic_kinds"),
             F.size(lines).cast("long").alias("n_lines"),
             (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
             F.coalesce(_repeated_words(ordered), F.lit(0)).cast("long").alias("n_repeat_words"))))
@@ -101,6 +124,21 @@ def rule_ledger(docs: DataFrame, text: str = "text", into: str = "ledger") -> Da
     return measured.select(*docs.columns, F.explode_outer(F.array(F.struct(f"{into}.*", failed.alias("failed")))).alias(into))
 
 
+def _words_that_begin_with(stems: Collection[str], text: Column) -> Column:
+    """The words of a lower-case text that begin with one of the stems, repeats included."""
+    if not stems:
+        return F.array().cast("array<string>")
+    shortest = STEM_LENGTHS[0]
+    heads = sorted({stem[:shortest] for stem in stems})
+    by_length = {k: [stem for stem in stems if len(stem) == k] for k in STEM_LENGTHS}
+
+    def begins(word: Column) -> Column:
+        return F.left(word, F.lit(shortest)).isin(heads) & reduce(
+            Column.__or__, (F.left(word, F.lit(k)).isin(same) for k, same in by_length.items() if same))
+
+    return F.filter(F.regexp_extract_all(text, F.lit(rf"\p{{L}}{{{shortest},}}"), F.lit(0)), begins)
+
+
 def _with_window_hashes(df: DataFrame, words: str, into: str) -> DataFrame:
     """Add a hash for each window of REPEAT_WINDOW words, in order.
 

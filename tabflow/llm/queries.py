@@ -20,12 +20,13 @@ from tabflow.sources.tables import read_table, run_folder
 
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measurements, failure bits and the corpus policy's verdict for every document."""
-    ledger = rules.rule_ledger(read_table(spark, tables_dir, "documents"))
+    docs = read_table(spark, tables_dir, "documents")
+    ledger = rules.rule_ledger(docs, toxic=rules.toxic_stems(docs, read_table(spark, tables_dir, "labels")))
     return ledger.select(
         "doc_id", "ledger.n_words", "ledger.word_chars", "ledger.n_symbols", "ledger.n_dup_lines",
         "ledger.n_repeat_words",
         (~rules.passes(F.col("ledger"), "base-1")).alias("base_failed"),
-        rules.passes(F.col("ledger"), "corpus-2").alias("kept"),
+        rules.passes(F.col("ledger"), "corpus-3").alias("kept"),
         F.col("ledger.failed").alias("failed_rules"))
 
 

@@ -65,6 +65,27 @@ def test_insulting_texts_are_rejected(spark):
     assert all(r.before for r in got) and {r.text: r.now for r in got} == texts
 
 
+def test_words_learnt_from_toxic_texts_reject(spark):
+    # The insults are invented for the test; no list has them.
+    plain = lambda n: " ".join(f"{chr(97 + k % 26) * 5}{chr(97 + n % 26)}" for k in range(60))
+    docs = [(n, plain(n) + (" du Blorfling, ganz snarkelig!" if n < 12 else "")) for n in range(80)]
+    docs += [(80, None), (None, "blorfling snarkelig"), (81, "")]
+    labels = [(n, int(n < 12)) for n in range(60)] + [(80, 1), (None, 1), (81, None), (999, 1)]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    labels = spark.createDataFrame(labels, "doc_id long, toxic int")
+    stems = quality_rules.toxic_stems(docs, labels)
+    assert {"blor", "blorflin", "snar", "snarkeli"} <= set(stems) and not any(plain(0).startswith(stem) for stem in stems)
+    assert quality_rules.toxic_stems(docs, labels.filter("toxic = 0")) == []
+
+    texts = {f"BLORFLINGE, snarkelige {plain(1)}": True, f"blorfling blorfling {plain(1)}": False,
+             f"ablorfling asnarkelig {plain(1)}": False, f"blo snarkelig {plain(1)}": False,
+             f"blorfling snarkelig {plain(1)} {' '.join(f'{chr(97 + k % 26)}{k}' for k in range(200))}": False}
+    ledger = quality_rules.rule_ledger(spark.createDataFrame([(t,) for t in texts], "text string"), toxic=stems)
+    got = {r.text: r.failed for r in ledger.select("text", "ledger.failed").collect()}
+    bit = quality_rules.policy_mask("corpus-3") - quality_rules.policy_mask("corpus-2")
+    assert {text: bool(failed & bit) for text, failed in got.items()} == texts
+
+
 def check_repeated_strings(docs, rows, length):
     """Compare with a count of all strings of `length` bytes."""
     got = Counter((r.doc_id, bytes(r.kept), r.n_spans) for r in suffix_dedup.remove_repeats(docs, length=length).collect())
