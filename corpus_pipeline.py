@@ -18,8 +18,9 @@ from tabflow.sources.tables import read_table
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the corpus policy's quality rules reject."""
     ledger, = free_name(docs, "ledger")
-    return (quality_rules.rule_ledger(docs, into=ledger)
-            .filter(quality_rules.passes(F.col(ledger), "corpus-2")).drop(ledger))
+    toxic = quality_rules.toxic_stems(docs, read_table(spark, tables_dir, "labels"))
+    return (quality_rules.rule_ledger(docs, into=ledger, toxic=toxic)
+            .filter(quality_rules.passes(F.col(ledger), "corpus-3")).drop(ledger))
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
