@@ -40,7 +40,6 @@ INSULTS = """
 """.split()
 #: Words that are insults only in the company of others: texts about a circus or about refuse have them too.
 INSULTS_IN_COMPANY = "clown clowns garbage pig pigs trash abfall schwein schweine ordure ordures basura cerdo cerdos payaso payasos".split()
-INSULT = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(INSULTS + INSULTS_IN_COMPANY)})(?![\p{{L}}\p{{N}}])"
 
 
 class Rule(NamedTuple):
@@ -95,7 +94,8 @@ def rule_ledger(docs: DataFrame, text: str = "text", into: str = "ledger", toxic
     """
     if into.lower() in {c.lower() for c in docs.columns}:
         raise ValueError(f"column {into} exists already")
-    body, words, hashes, ordered, insults, marked = free_name(docs, "body", "words", "hashes", "ordered", "insults", "marked")
+    body, words, hashes, ordered, suspects, insults, marked = free_name(
+        docs, "body", "words", "hashes", "ordered", "suspects", "insults", "marked")
     has_repeats = F.size(F.array_distinct(hashes)) < F.size(hashes)
     lines = F.filter(F.split(F.col(body), "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != "")
     split = docs.withColumn(body, F.coalesce(F.col(text), F.lit(""))).withColumn(words, word_list(F.col(body)))
@@ -103,8 +103,9 @@ def rule_ledger(docs: DataFrame, text: str = "text", into: str = "ledger", toxic
         _with_window_hashes(split, words, hashes)
         .withColumn(ordered, F.when(has_repeats, F.sort_array(
             F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))))
-        .withColumn(insults, F.regexp_extract_all(F.lower(body), F.lit(INSULT), F.lit(0)))
-        .withColumn(marked, _words_that_begin_with(toxic, F.lower(body)))
+        .withColumn(suspects, _suspects(F.lower(body), toxic))
+        .withColumn(insults, F.filter(suspects, lambda word: word.isin(INSULTS + INSULTS_IN_COMPANY)))
+        .withColumn(marked, F.filter(suspects, lambda word: _begins_with(word, toxic)))
         .withColumn(into, F.struct(
             F.size(words).cast("long").alias("n_words"),
             F.char_length(F.array_join(words, "")).cast("long").alias("word_chars"),
@@ -124,19 +125,21 @@ def rule_ledger(docs: DataFrame, text: str = "text", into: str = "ledger", toxic
     return measured.select(*docs.columns, F.explode_outer(F.array(F.struct(f"{into}.*", failed.alias("failed")))).alias(into))
 
 
-def _words_that_begin_with(stems: Collection[str], text: Column) -> Column:
-    """The words of a lower-case text that begin with one of the stems, repeats included."""
-    if not stems:
-        return F.array().cast("array<string>")
+def _suspects(text: Column, stems: Collection[str]) -> Column:
+    """The words of a lower-case text that may be insults or begin with one of the stems, repeats included.
+
+    Few words are left after this one look at each, so the exact tests cost little.
+    """
     shortest = STEM_LENGTHS[0]
-    heads = sorted({stem[:shortest] for stem in stems})
-    by_length = {k: [stem for stem in stems if len(stem) == k] for k in STEM_LENGTHS}
+    heads = sorted({word[:shortest] for word in (*INSULTS, *INSULTS_IN_COMPANY, *stems)})
+    words = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]{3,}"), F.lit(0))
+    return F.filter(words, lambda word: F.left(word, F.lit(shortest)).isin(heads))
 
-    def begins(word: Column) -> Column:
-        return F.left(word, F.lit(shortest)).isin(heads) & reduce(
-            Column.__or__, (F.left(word, F.lit(k)).isin(same) for k, same in by_length.items() if same))
 
-    return F.filter(F.regexp_extract_all(text, F.lit(rf"\p{{L}}{{{shortest},}}"), F.lit(0)), begins)
+def _begins_with(word: Column, stems: Collection[str]) -> Column:
+    lengths = sorted({len(stem) for stem in stems})
+    return reduce(Column.__or__, (F.left(word, F.lit(k)).isin([stem for stem in stems if len(stem) == k]) for k in lengths),
+                  F.lit(False))
 
 
 def _with_window_hashes(df: DataFrame, words: str, into: str) -> DataFrame:
