@@ -4,7 +4,7 @@ Membership is decided by a seeded hash of the row's content, never by
 partition layout, so the same seed and input give the same result whatever
 the partitioning.  Where exact counts are needed, rows are ranked within
 hash-prefix buckets (uniform by construction) and shifted by per-bucket
-offsets that are computed from a table of at most `buckets` rows.
+offsets that are computed from a table of one row per bucket.
 """
 
 from __future__ import annotations
@@ -15,7 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKET_BITS = 10
+#: Rows that are ranked together, about; large tables get more buckets, not larger ones.
+ROWS_PER_BUCKET = 250_000
+LEAST_BUCKET_BITS = 10
 
 
 def row_hash(df: DataFrame, seed: int, cols: Sequence[str] | None = None) -> Column:
@@ -58,14 +60,15 @@ def deal(df: DataFrame, parts: int, purpose: str, seed: int = 42, out: str = "pa
 
 
 def _bucketed(df: DataFrame, seed: int, cols: Sequence[str] | None) -> DataFrame:
-    h = row_hash(df, seed, cols)
-    return df.withColumn("_h", h).withColumn("_b", F.shiftrightunsigned(F.col("_h"), 64 - BUCKET_BITS))
+    """Rows with their hash and its first bits, the bucket; the order of rows doesn't depend on how many bits that are."""
+    bits = max(LEAST_BUCKET_BITS, (df.count() // ROWS_PER_BUCKET).bit_length())
+    return df.withColumn("_h", row_hash(df, seed, cols)).withColumn("_b", F.shiftrightunsigned(F.col("_h"), 64 - bits))
 
 
 def ordinals(df: DataFrame, seed: int = 0, out: str = "row", cols: Sequence[str] | None = None) -> DataFrame:
     """Number rows 0..n-1 in a fixed order (by seeded content hash, then content).
 
-    Rows are ranked inside 1,024 hash-prefix buckets and shifted by the sizes of
+    Rows are ranked inside hash-prefix buckets and shifted by the sizes of
     the buckets before them, so no task has to see the whole table.  Exact
     copies get adjacent numbers.
     """
@@ -77,7 +80,7 @@ def ordinals(df: DataFrame, seed: int = 0, out: str = "row", cols: Sequence[str]
         offsets.append((r["_b"], acc))
         acc += r["_n"]
     spark = df.sparkSession
-    # At most 2**BUCKET_BITS rows: a bounded broadcast.
+    # One row per bucket: some 10 MB for 10**11 rows.
     off = spark.createDataFrame(offsets, "_b long, _off long")
     w = Window.partitionBy("_b").orderBy("_h", *cols)
     return (b.join(F.broadcast(off), "_b")
@@ -122,7 +125,7 @@ def stratified_split(df: DataFrame, label: str, test_fraction: float = 0.2, seed
                 break
     spark = df.sparkSession
     label_type = df.schema[label].dataType.simpleString()
-    # At most classes * 2**BUCKET_BITS rows: a bounded broadcast.
+    # At most one row per class and bucket.
     plan = spark.createDataFrame(rows, f"{label} {label_type}, _b long, _kind string, _take long")
     joined = b.join(F.broadcast(plan), [label, "_b"], "left")
     w = Window.partitionBy(label, "_b").orderBy("_h", *[c for c in cols if c != label])
@@ -149,7 +152,7 @@ def sample_with_replacement(df: DataFrame, n: int | None = None, seed: int = 42,
     """
     spark = df.sparkSession
     numbered = ordinals(df, seed=seed, out="_ord")
-    rows = numbered.count()
+    rows = df.count()
     if n is None:
         n = rows
     if rows == 0 or n == 0:

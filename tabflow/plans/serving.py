@@ -224,7 +224,8 @@ def serve_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serving.read_batches(spark, f"{folder}/replies", REPLY_SCHEMA).select("id", "predictions", "value")
 
 
-def stream_resume(spark: SparkSession, tables_dir: str, files: int = 8, stop_after: int = 2) -> DataFrame:
+def stream_resume(spark: SparkSession, tables_dir: str, files: int = 8, stop_after: int = 2,
+                  files_per_batch: int = 1) -> DataFrame:
     """Serve the request topic, stop after some batches with input left, and
     restart from the checkpoint with the models loaded anew; returns the
     replies of both runs."""
@@ -234,7 +235,7 @@ def stream_resume(spark: SparkSession, tables_dir: str, files: int = 8, stop_aft
 
     def serve(available_now: bool):
         return serving.serve_models(
-            topics.message_stream(spark, topic, max_files_per_trigger=1), load_models(spark, model_dir),
+            topics.message_stream(spark, topic, max_files_per_trigger=files_per_batch), load_models(spark, model_dir),
             f"{folder}/replies", f"{folder}/rejects", f"{folder}/checkpoint", available_now=available_now)
 
     serving.stop_after(serve(available_now=False), stop_after)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tabflow.operators import training
 from tabflow.plans import models, serving
+from tabflow.sources import topics
 from tabflow.sources.tables import read_table
 from tabflow.streaming import serving as stream_serving
 from tests.conftest import rows_of
@@ -82,6 +83,31 @@ def test_stream_bundle_counts(spark, sf001, run):
     assert max(got.values()) >= 8
 
 
+def test_bundles_do_not_depend_on_batches_or_a_restart(spark, sf001, run, tmp_path):
+    models_loaded = training.load_models(spark, run.model_dir)[:2]
+    requests = read_table(spark, sf001, "film_requests").where(F.col("msg_id") % 10 == 0)
+    topic = topics.replay_topic(requests, str(tmp_path / "topic"), 4)
+
+    def serve(**trigger):
+        return stream_serving.serve_bundles(topics.message_stream(spark, topic, max_files_per_trigger=1), models_loaded,
+                                            str(tmp_path / "updates"), str(tmp_path / "checkpoint"), **trigger)
+
+    stream_serving.stop_after(serve(available_now=False), 2)
+    serve().awaitTermination()
+    got = {r["id"]: [tuple(p) for p in r["predictions"]]
+           for r in stream_serving.latest_bundles(spark, str(tmp_path / "updates")).collect()}
+    expected = {}
+    for r in stream_serving.stream_score(requests, models_loaded).collect():
+        expected.setdefault(r["id"], []).append((r["model"], r["prediction"], r["score"]))
+    none_first = lambda verdict: (verdict[0], verdict[1], verdict[2] is not None, verdict[2] or 0.0)
+    assert got == {key: sorted(verdicts, key=none_first) for key, verdicts in expected.items()}
+    # The health probe sends one message over and over; the state counts its verdicts.
+    updates = spark.read.parquet(str(tmp_path / "updates"))
+    probe = max(got, key=lambda key: len(got[key]))
+    assert len(got[probe]) > 20
+    assert updates.where(F.col("id") == probe).groupBy("batch").count().agg(F.max("count")).first()[0] == 2
+
+
 def test_stream_features_equal_batch(spark, sf001):
     streamed = serving.stream_features(spark, sf001)
     batch = stream_serving.stream_features(read_table(spark, sf001, "film_requests"))

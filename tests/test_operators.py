@@ -149,6 +149,16 @@ def test_ordinals_are_a_permutation(spark):
     assert got == list(range(500))
 
 
+def test_more_buckets_change_no_ordinal_and_no_split(spark, monkeypatch):
+    df = spark.createDataFrame([(i, i % 3) for i in range(400)], "id int, label int")
+    results = lambda: (sorted(sampling.ordinals(df).collect()), sorted(sampling.stratified_split(df, "label").collect()))
+    few = results()
+    monkeypatch.setattr(sampling, "ROWS_PER_BUCKET", 1)
+    monkeypatch.setattr(sampling, "LEAST_BUCKET_BITS", 1)
+    assert sampling._bucketed(df, 0, None).agg(F.max("_b")).first()[0] > 255
+    assert results() == few
+
+
 def test_sample_with_replacement(spark):
     df = spark.createDataFrame([(i,) for i in range(50)], "id int")
     out = sampling.sample_with_replacement(df, 5000, seed=42).collect()
