@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabflow.llm import decontaminate, line_dedup, mixing, pseudonyms, quality_classifier, quality_rules, simhash, suffix_dedup
+from tabflow.llm.common import landed
 
 SCHEMA = "doc_id long, text string, source string, key string, ledger int, places int"
 
@@ -160,6 +161,12 @@ def test_all_fingerprints_within_four_bits_are_found(spark):
                    if a != b and (a ^ b).bit_count() <= 4}
 
 
+def test_keys_of_fingerprints_are_never_gathered_to_be_sent_out(spark):
+    few = landed(spark.range(100).select(F.xxhash64("id").alias("fingerprint")), "few-fingerprints")
+    plan = simhash.near_fingerprints(few)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_contamination(spark, docs, empty):
     texts = [r[1] for r in made_up_docs()]
     items = [("i1", " ".join(texts[6].split()[3:30]).upper()), ("i2", "one"), ("i3", None), ("i4", "!!"), ("i1", texts[8])]
