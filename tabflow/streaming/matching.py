@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tabflow import presets
 from tabflow.operators.replies import message_id
+from tabflow.streaming.state import one_part_per_core
 
 
 def _micros(c):
@@ -62,4 +63,5 @@ def run_matching(requests: DataFrame, replies: DataFrame, out_dir: str, checkpoi
               .option("path", out_dir).option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with one_part_per_core(requests.sparkSession):
+        return writer.start()

@@ -11,6 +11,7 @@ from tabflow.operators import training
 from tabflow.plans import models, serving
 from tabflow.sources import topics
 from tabflow.sources.tables import read_table
+from tabflow.streaming import matching
 from tabflow.streaming import serving as stream_serving
 from tests.conftest import rows_of
 
@@ -108,6 +109,40 @@ def test_bundles_do_not_depend_on_batches_or_a_restart(spark, sf001, run, tmp_pa
     assert updates.where(F.col("id") == probe).groupBy("batch").count().agg(F.max("count")).first()[0] == 2
 
 
+def test_a_replayed_slice_is_one_batch_however_many_files_the_capture_has(spark, sf001, tmp_path, monkeypatch):
+    monkeypatch.setattr(topics, "MESSAGES_PER_FILE", 1500)
+    capture = read_table(spark, sf001, "film_requests").repartition(7)
+    parts = topics.files_per_slice(capture, 3)
+    topic = topics.replay_topic(capture, str(tmp_path / "topic"), 3, files=parts)
+    spans = []
+
+    def note(batch, _):
+        spans.append(tuple(batch.agg(F.min("topic_offset"), F.max("topic_offset"), F.count("*")).first()))
+
+    stream_serving.run_batches(topics.message_stream(spark, topic, max_files_per_trigger=parts),
+                               str(tmp_path / "checkpoint"), note).awaitTermination()
+    assert parts == 2 and len(spans) == 3
+    assert all(before[1] < after[0] for before, after in zip(spans, spans[1:]))
+    assert sum(n for *_, n in spans) == capture.count()
+
+
+def test_matching_keeps_its_state_in_no_more_parts_than_cores(spark, tmp_path):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        # Both messages are made up for the test.
+        rows = spark.sql("SELECT 1L AS msg_id, 0 AS topic_partition, 0L AS topic_offset, timestamp'2026-05-04 00:00:00' AS msg_ts, '{\"id\":\"a\"}' AS value")
+        for name in ("requests", "replies"):
+            rows.write.parquet(str(tmp_path / name))
+        matching.run_matching(*[topics.message_stream(spark, str(tmp_path / name)) for name in ("requests", "replies")],
+                              str(tmp_path / "matched"), str(tmp_path / "checkpoint")).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    parts = [p for p in (tmp_path / "checkpoint" / "state" / "0").iterdir() if p.name.isdigit()]
+    assert len(parts) == min(200, spark.sparkContext.defaultParallelism)
+
+
 def test_stream_features_equal_batch(spark, sf001):
     streamed = serving.stream_features(spark, sf001)
     batch = stream_serving.stream_features(read_table(spark, sf001, "film_requests"))
