@@ -228,14 +228,20 @@ def stream_resume(spark: SparkSession, tables_dir: str, files: int = 8, stop_aft
                   files_per_batch: int = 1) -> DataFrame:
     """Serve the request topic, stop after some batches with input left, and
     restart from the checkpoint with the models loaded anew; returns the
-    replies of both runs."""
+    replies of both runs.
+
+    `files` is the number of slices that the topic arrives in, `files_per_batch`
+    how many of them a batch takes.
+    """
     model_dir = hit_training(spark, tables_dir).model_dir
     folder = run_folder(spark, "stream_resume")
-    topic = topics.replay_topic(read_table(spark, tables_dir, "film_requests"), f"{folder}/request_topic", files)
+    requests = read_table(spark, tables_dir, "film_requests")
+    parts = topics.files_per_slice(requests, files)
+    topic = topics.replay_topic(requests, f"{folder}/request_topic", files, files=parts)
 
     def serve(available_now: bool):
         return serving.serve_models(
-            topics.message_stream(spark, topic, max_files_per_trigger=files_per_batch), load_models(spark, model_dir),
+            topics.message_stream(spark, topic, max_files_per_trigger=files_per_batch * parts), load_models(spark, model_dir),
             f"{folder}/replies", f"{folder}/rejects", f"{folder}/checkpoint", available_now=available_now)
 
     serving.stop_after(serve(available_now=False), stop_after)
