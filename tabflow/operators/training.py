@@ -74,15 +74,21 @@ def fit_each(fits: Sequence[tuple[object, object, DataFrame]]) -> dict:
 
 
 # Rows per partition of training vectors.  Iterative learners run a job per
-# iteration (a boosted model runs several per round), so partitions far below
-# this size only add scheduling cost to every iteration.
-ROWS_PER_TRAINING_PARTITION = 200_000
+# iteration (a boosted model runs several per round), so partitions below the
+# least size only add scheduling cost to every iteration.  From there on every
+# core gets a partition, and only then do partitions grow, up to the most.
+LEAST_ROWS_PER_TRAINING_PARTITION = 20_000
+MOST_ROWS_PER_TRAINING_PARTITION = 200_000
+
+
+def training_partitions(rows: int, cores: int) -> int:
+    """How many partitions so many training vectors are dealt to."""
+    return max(1, -(-rows // MOST_ROWS_PER_TRAINING_PARTITION), min(cores, rows // LEAST_ROWS_PER_TRAINING_PARTITION))
 
 
 def training_vectors(vectors: DataFrame) -> DataFrame:
-    """Checkpoint training vectors in partitions sized to their row count."""
-    n = vectors.count()
-    parts = max(1, -(-n // ROWS_PER_TRAINING_PARTITION))
+    """Checkpoint training vectors in partitions sized to their row count and the session's cores."""
+    parts = training_partitions(vectors.count(), vectors.sparkSession.sparkContext.defaultParallelism)
     return vectors.repartition(parts).checkpoint(eager=True)
 
 
