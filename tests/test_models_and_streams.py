@@ -54,6 +54,25 @@ def test_saved_models_score_like_fitted(spark, sf001, run):
         assert [x[0] for x in a] == pytest.approx([x[0] for x in b])
 
 
+def test_rows_are_scored_once(spark, sf001, run, capsys):
+    loaded = training.load_models(spark, run.model_dir)
+    fitted = [(training.model_dir_name(name), model) for name, (_, model) in run.models.items()]
+    capture = read_table(spark, sf001, "film_requests")
+    for verdicts in (stream_serving.stream_score(capture, loaded), training.round_trip_report(run.test, fitted, loaded)):
+        capsys.readouterr()
+        verdicts.explain()
+        # A test for rows without verdicts would have to score each row to know.
+        assert "size(" not in capsys.readouterr().out
+
+
+def test_forest_settings_that_save_time_keep_the_trees(run):
+    forest = dict(training.classifiers(forest_trees=10))["RandomForest"]
+    assert forest.getCacheNodeIds()
+    plain = forest.copy({forest.cacheNodeIds: False, forest.maxMemoryInMB: 256})
+    trees = [[tree.toDebugString.split("\n", 1)[1] for tree in f.fit(run.vectors).trees] for f in (forest, plain)]
+    assert trees[0] == trees[1]
+
+
 def test_serve_models_equals_batch(spark, sf001, run):
     served = serving.serve_models(spark, sf001)
     capture = read_table(spark, sf001, "film_requests")
