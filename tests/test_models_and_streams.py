@@ -163,7 +163,7 @@ def test_matching_keeps_its_state_in_no_more_parts_than_cores(spark, tmp_path):
 
 
 def test_training_uses_all_cores_before_partitions_grow(spark):
-    assert [training.training_partitions(rows, 12) for rows in (0, 1_200, 39_999, 120_000, 1_000_000, 10_000_000)] == [1, 1, 1, 6, 12, 50]
+    assert [training.training_partitions(rows, 12) for rows in (0, 1_200, 39_999, 120_000, 1_000_000, 10_000_000)] == [1, 1, 1, 6, 12, 100]
     vectors = training.training_vectors(spark.range(45_000))
     assert vectors.rdd.getNumPartitions() == min(2, spark.sparkContext.defaultParallelism)
 
