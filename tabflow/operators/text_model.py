@@ -26,9 +26,21 @@ WORD = r"[\p{L}\p{Nd}]+"
 
 
 def text_words(df: DataFrame, text: str, *keep: str) -> DataFrame:
-    """Columns `keep`, word and count: one row per distinct lower-cased word of each text, none for NULL."""
-    words = F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), F.lower)
-    return df.select(*keep, F.explode(words).alias("word")).groupBy(*keep, "word").agg(F.count(F.lit(1)).alias("count"))
+    """Columns `keep`, word and count: one row per distinct lower-cased word of each text, none for NULL.
+
+    Each text is counted by itself: its words are sorted, and a word's count
+    runs from the place where it starts to the start of the next one.
+    """
+    words = F.sort_array(F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), F.lower))
+    texts = df.select(*keep, words.alias("_words")).where(F.size("_words") > 0)
+    sorted_words, starts = F.col("_words"), F.col("_starts")
+    places = F.sequence(F.lit(0), F.size(sorted_words) - 1)
+    texts = texts.withColumn("_starts", F.filter(
+        places, lambda i: (i == 0) | (F.get(sorted_words, i) != F.get(sorted_words, F.greatest(i - 1, F.lit(0))))))
+    entries = F.transform(starts, lambda start, k: F.struct(
+        F.get(sorted_words, start).alias("word"),
+        (F.coalesce(F.get(starts, k + 1), F.size(sorted_words)) - start).cast("bigint").alias("count")))
+    return texts.select(*keep, F.inline(entries))
 
 
 @dataclass

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tabflow.functions.messages import CAPTURE_SCHEMA
 from tabflow.operators import calibration, features, genres, prerelease, replies
+from tabflow.operators.text_model import text_words
 from tabflow.plans.serving import swap_model
 from tabflow.sources import topics
 from tabflow.sources.tables import read_table
@@ -149,3 +150,11 @@ def test_each_request_has_one_answer_across_the_exchange(spark, sf0001):
     for r in rows:
         batches[r.model].add(r.batch)
     assert max(batches["hit_logisticregression"]) < min(batches["hit_gbtclassifier"]) and len(batches) == 2
+
+
+def test_words_are_counted_inside_each_text(spark):
+    # Made-up plots.  Counting needs no shuffle, so no task keeps the words of many texts.
+    plots = spark.createDataFrame([(1, "The cat, the CAT and the dog"), (2, None), (3, " ?! "), (4, "dog")], "row long, plot string")
+    words = text_words(plots, "plot", "row")
+    assert "Exchange" not in words._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, words.collect())) == [(1, "and", 1), (1, "cat", 2), (1, "dog", 1), (1, "the", 3), (4, "dog", 1)]
