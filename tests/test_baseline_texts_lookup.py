@@ -120,3 +120,10 @@ def test_replies_and_rejects_answer_every_message(spark, sf0001):
     answered = Counter(r.topic for r in serving.publish_replies(spark, sf0001).select("topic").collect())
     assert sum(answered.values()) == read_table(spark, sf0001, "film_requests").count()
     assert answered["rejects"] == serving.request_rejects(spark, sf0001).count()
+
+
+def test_the_baseline_reads_numbers_from_text_once(spark, sf0001, monkeypatch):
+    seen, pick = [], models.labeling.pick_target
+    monkeypatch.setattr(models.labeling, "pick_target", lambda df: seen.append(df) or pick(df))
+    models.baseline_inputs(spark, sf0001)
+    assert all("typed_films" in path for path in seen[0].inputFiles())
