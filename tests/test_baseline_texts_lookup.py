@@ -30,6 +30,16 @@ def test_slots_follow_frequency_and_code_points(spark):
     assert got == expected | {("k", "k"): (0, False, 1)}
 
 
+def test_the_regression_trains_on_vectors_without_slot_names(spark, monkeypatch):
+    trained_on = []
+    deal = baseline.training_vectors
+    monkeypatch.setattr(baseline, "training_vectors", lambda vectors: trained_on.append(deal(vectors)) or trained_on[-1])
+    rows = spark.createDataFrame([(float(i), f"word{i % 7}", float(i % 2)) for i in range(140)], "x double, word string, label double")
+    model = baseline.fit_baseline(rows, ["x"], ["word"], "label")
+    assert not trained_on[0].schema["features"].metadata
+    assert model.stages[-1].numFeatures == 8 and trained_on[0].count() == 140
+
+
 def test_a_reloaded_baseline_reads_raw_text_and_scores_alike(spark, tmp_path):
     rng = random.Random(3)
     rows = [(f"${x:,.2f}" if x > 5 else rng.choice([None, "junk", "nan"]), rng.choice(["en", "fr", "None", None]), float(x > 50))
