@@ -8,6 +8,8 @@ table, so a stream can be checked against the batch version of the same rules.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,11 +19,11 @@ from tabflow.operators import replies as R
 from tabflow.operators import sampling
 from tabflow.plans import sqlparts as S
 from tabflow.plans.catalog import films, land_parquet
-from tabflow.plans.models import hit_training
+from tabflow.plans.models import MODEL_NAMES, hit_training
 from tabflow.sources import topics
 from tabflow.sources.tables import read_table, run_folder
 from tabflow.streaming import lookup, matching, production, serving
-from tabflow.operators.training import load_models
+from tabflow.operators.training import load_models, model_dir_name
 
 REPLY_SCHEMA = "msg_id bigint, id string, predictions array<struct<model:string,prediction:int,score:double>>, value string"
 REJECT_SCHEMA = ("msg_id bigint, topic_partition int, topic_offset bigint, msg_ts timestamp, value string, "
@@ -36,9 +38,9 @@ def replies_stream(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
     return topics.message_stream(spark, tables_dir, file_name="film_replies.parquet", **kw)
 
 
-def _saved_models(spark: SparkSession, tables_dir: str):
-    """Models trained on the catalogue and saved, loaded back once from disk."""
-    run = hit_training(spark, tables_dir)
+def _saved_models(spark: SparkSession, tables_dir: str, names: Sequence[str] = MODEL_NAMES):
+    """The named models trained on the catalogue and saved, loaded back once from disk with any others saved there."""
+    run = hit_training(spark, tables_dir, names)
     return load_models(spark, run.model_dir)
 
 
@@ -283,7 +285,7 @@ def swap_model(spark: SparkSession, tables_dir: str, first: str = "hit_logisticr
     The topic gets half of the requests that can be scored, then, once these are
     answered and the new model is published, the rest.
     """
-    models = dict(_saved_models(spark, tables_dir))
+    models = dict(_saved_models(spark, tables_dir, [name for name in MODEL_NAMES if model_dir_name(name) in (first, then)]))
     folder = run_folder(spark, "swap_model")
     requests = read_table(spark, tables_dir, "film_requests")
     middle = serving.scoreable(requests).agg(F.percentile_approx("msg_id", 0.5, 10000)).first()[0]

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from tabflow.functions.messages import CAPTURE_SCHEMA
 from tabflow.operators import calibration, features, genres, prerelease, replies
 from tabflow.operators.text_model import text_words
+from tabflow.plans import serving as plans_serving
+from tabflow.plans.models import MODEL_NAMES
 from tabflow.plans.serving import swap_model
 from tabflow.sources import topics
 from tabflow.sources.tables import read_table
@@ -152,6 +154,19 @@ def test_each_request_has_one_answer_across_the_exchange(spark, sf0001):
     assert max(batches["hit_logisticregression"]) < min(batches["hit_gbtclassifier"]) and len(batches) == 2
 
 
+def test_an_exchange_trains_only_the_two_models_it_serves(spark, monkeypatch):
+    asked = []
+
+    def no_training(spark, folder, names=MODEL_NAMES):
+        asked.append(sorted(names))
+        raise LookupError
+
+    monkeypatch.setattr(plans_serving, "hit_training", no_training)
+    with pytest.raises(LookupError):
+        swap_model(spark, "no tables")
+    assert asked == [["GBTClassifier", "LogisticRegression"]]
+
+
 def test_words_are_counted_inside_each_text(spark):
     # Made-up plots.  Counting needs no shuffle, so no task keeps the words of many texts.
     plots = spark.createDataFrame([(1, "The cat, the CAT and the dog"), (2, None), (3, " ?! "), (4, "dog")], "row long, plot string")
